@@ -25,29 +25,35 @@ from pyspark.sql import functions as F
 
 from barwise.schemas import FEATURES
 
-_BY_TICKER = Window.partitionBy("ticker_id").orderBy("dt")
-_LAST_5 = _BY_TICKER.rowsBetween(-4, Window.currentRow)
-_LAST_20 = _BY_TICKER.rowsBetween(-19, Window.currentRow)
+
+def _by_ticker():
+    return Window.partitionBy("ticker_id").orderBy("dt")
+
+
+def _last(n: int):
+    """The frame of the current bar and up to n - 1 previous bars of its ticker."""
+    return _by_ticker().rowsBetween(-(n - 1), Window.currentRow)
 
 
 def rolling_features(bars: DataFrame) -> DataFrame:
     """Every bar with its seven features and label: ticker_id, dt, features, y_price_next."""
     px, vol = F.col("adj_close"), F.col("volume").cast("double")
-    ma_5 = F.avg(px).over(_LAST_5)
-    ma_20 = F.avg(px).over(_LAST_20)
-    vol_sd = F.stddev_samp(vol).over(_LAST_20)
-    vol_z = F.try_divide(vol - F.avg(vol).over(_LAST_20), F.nullif(vol_sd, F.lit(0.0)))
+    by_ticker, last_5, last_20 = _by_ticker(), _last(5), _last(20)
+    ma_5 = F.avg(px).over(last_5)
+    ma_20 = F.avg(px).over(last_20)
+    vol_sd = F.stddev_samp(vol).over(last_20)
+    vol_z = F.try_divide(vol - F.avg(vol).over(last_20), F.nullif(vol_sd, F.lit(0.0)))
     return bars.select(
         F.col("ticker_id").cast("bigint").alias("ticker_id"),
         "dt",
-        F.lag(px, 1).over(_BY_TICKER).alias("lag_close_1"),
+        F.lag(px, 1).over(by_ticker).alias("lag_close_1"),
         ma_5.alias("ma_5"),
         ma_20.alias("ma_20"),
         (ma_5 - ma_20).alias("ma_gap"),
-        F.stddev_samp(px).over(_LAST_20).alias("std_20"),
-        F.lag(vol, 1).over(_BY_TICKER).alias("lag_vol_1"),
+        F.stddev_samp(px).over(last_20).alias("std_20"),
+        F.lag(vol, 1).over(by_ticker).alias("lag_vol_1"),
         vol_z.alias("vol_z20"),
-        F.lead(px, 1).over(_BY_TICKER).alias("y_price_next"),
+        F.lead(px, 1).over(by_ticker).alias("y_price_next"),
     )
 
 
@@ -66,7 +72,7 @@ def trainable_rows(bars: DataFrame, min_periods: int = 1) -> DataFrame:
     feats = rolling_features(bars)
     if min_periods > 1:
         feats = feats.withColumn(
-            "_frame", F.count(F.lit(1)).over(_BY_TICKER.rowsBetween(-19, Window.currentRow))
+            "_frame", F.count(F.lit(1)).over(_last(20))
         ).where(F.col("_frame") >= min_periods)
     return feats.where(
         F.col("y_price_next").isNotNull() & F.col("lag_close_1").isNotNull() & F.col("ma_20").isNotNull()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +66,17 @@ def warehouse_from(spark: SparkSession, tables_dir: str, names: list[str], label
 
 def given(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL kept beside the plans for a query, as DuckDB text.
+
+    It states what the query returns (with its default parameters) over the
+    tables registered as views under their names; tests compare the Spark plan
+    against it.
+    """
+    return (Path(__file__).parent / f"{name}.sql").read_text()
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in Path(__file__).parent.glob("*.sql"))

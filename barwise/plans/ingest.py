@@ -188,9 +188,7 @@ def load_text_feed(wh: Warehouse, lines: DataFrame, source: str = "yfinance") ->
     Every symbol seen is registered, held-back ones included. Per bar the
     latest received line wins.
     """
-    bars, quarantined = text_feed_batch(lines)
-    seen = quarantined.select("symbol", "received_at").unionByName(bars.select("symbol", "received_at"))
-    first_seen = seen.groupBy("symbol").agg(F.min("received_at").alias("first_at"))
+    bars, quarantined, first_seen = text_feed_batch(lines)
     # New symbols are numbered in order of first arrival; the ordering runs over
     # distinct symbols only, a dimension-sized set.
     universe = first_seen.select(

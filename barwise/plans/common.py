@@ -68,15 +68,26 @@ def given(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+_SQL_DIRS = (Path(__file__).parent, Path(__file__).parent.parent / "streaming")
+
+
+def _sql_path(name: str) -> Path:
+    for folder in _SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path
+    raise KeyError(name)
+
+
 def reference_sql(name: str) -> str:
-    """The reference SQL kept beside the plans for a query, as DuckDB text.
+    """The reference SQL kept beside a query's code, as DuckDB text.
 
     It states what the query returns (with its default parameters) over the
     tables registered as views under their names; tests compare the Spark plan
     against it.
     """
-    return (Path(__file__).parent / f"{name}.sql").read_text()
+    return _sql_path(name).read_text()
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in Path(__file__).parent.glob("*.sql"))
+    return sorted(p.stem for folder in _SQL_DIRS for p in folder.glob("*.sql"))

@@ -43,6 +43,26 @@ FEATURES_DAILY = _struct(
     ("ticker_id", _L), ("dt", _D), *[(f, _F) for f in FEATURES],
 )
 
+# The two vendor feeds as landed: numeric bars and text lines.
+BAR_FEED = T.StructType(
+    [
+        T.StructField("symbol", _S),
+        T.StructField("bar_date", T.TimestampNTZType()),
+        *[T.StructField(m, _F) for m in ("open", "high", "low", "close", "adj_close", "volume")],
+        T.StructField("dividends", _F),
+        T.StructField("stock_splits", _F),
+        T.StructField("fetched_at", _TS),
+        T.StructField("source_file", _S),
+    ]
+)
+BAR_TEXT_FEED = T.StructType(
+    [
+        *[T.StructField(c, _S) for c in ("ticker", "trade_date", "open", "high", "low", "close", "adj_close", "volume")],
+        T.StructField("received_at", _TS),
+        T.StructField("file_name", _S),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -140,3 +140,12 @@ def test_a_bad_line_quarantines_its_whole_symbol(spark):
     assert {r["symbol"] for r in bars.collect()} == {"AAA"}
     assert {r["symbol"] for r in held.collect()} == {"BBB"}
     assert {r["symbol"] for r in seen.collect()} == {"AAA", "BBB", "CCC"}
+
+
+def test_symbol_list_file_keeps_file_order(spark, tmp_path):
+    from barwise.sources import read_symbol_list
+
+    path = tmp_path / "tickers.yaml"
+    path.write_text("tickers:\n  - AAPL\n  - 'NVDA'\n  # a comment\n  -  msft \n\n  - ON\n")
+    got = uni.clean_universe(read_symbol_list(spark, str(path))).orderBy("position").collect()
+    assert [r["symbol"] for r in got] == ["AAPL", "NVDA", "msft", "ON"]

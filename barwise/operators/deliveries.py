@@ -151,3 +151,28 @@ def approx_distinct_symbols_per_day(feed: DataFrame, rsd: float = 0.01) -> DataF
             F.approx_count_distinct("symbol", rsd).cast("bigint").alias("symbols_est"),
         )
     )
+
+
+def corporate_action_events(feed: DataFrame) -> DataFrame:
+    """Dividend and split events as delivered: one row per (symbol, dt) with a non-zero action.
+
+    Values are those of the latest delivery of the bar (a revised delivery
+    wins); null and NaN count as no action. These are the dates from which
+    stored adjusted closes of earlier bars should have been refreshed.
+    """
+    action = F.struct(F.col("dividends"), F.col("stock_splits"))
+    latest = (
+        feed.select("symbol", wall_date("bar_date").alias("dt"), "dividends", "stock_splits", "fetched_at")
+        .groupBy("symbol", "dt")
+        .agg(
+            F.max_by(action, F.col("fetched_at")).alias("a"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+        .select("symbol", "dt", F.col("a.dividends").alias("dividends"), F.col("a.stock_splits").alias("stock_splits"),
+                "deliveries", "last_fetched_at")
+    )
+    def real(c):
+        return F.col(c).isNotNull() & ~F.isnan(c) & (F.col(c) != 0)
+
+    return latest.where(real("dividends") | real("stock_splits"))

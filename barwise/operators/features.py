@@ -77,3 +77,25 @@ def trainable_rows(bars: DataFrame, min_periods: int = 1) -> DataFrame:
     return feats.where(
         F.col("y_price_next").isNotNull() & F.col("lag_close_1").isNotNull() & F.col("ma_20").isNotNull()
     ).select("ticker_id", F.col("dt").alias("asof_date"), *FEATURES, "y_price_next")
+
+
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """Per ticker in date order: simple returns of close and adj_close and the gap in days.
+
+    A return is null for a ticker's first bar and when the previous price is
+    null or 0 (a zero-filled gap). gap_days counts calendar days since the
+    previous stored bar, exposing missed loads.
+    """
+    w = _by_ticker()
+
+    def ret(c):
+        prev = F.lag(c, 1).over(w)
+        return F.try_divide(F.col(c), F.nullif(prev, F.lit(0.0))) - F.lit(1.0)
+
+    return bars.select(
+        F.col("ticker_id").cast("bigint").alias("ticker_id"),
+        "dt",
+        ret("close").alias("close_return"),
+        ret("adj_close").alias("adj_return"),
+        F.datediff("dt", F.lag("dt", 1).over(w)).alias("gap_days"),
+    )

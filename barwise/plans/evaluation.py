@@ -21,7 +21,7 @@ def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
         given(spark, tables_dir, "ohlcv_daily"),
         given(spark, tables_dir, "tickers"),
     )
-    return Warehouse.scratch(spark, "evaluation").write_report("prediction_evaluation", table, mode="overwrite")
+    return Warehouse.scratch(spark, "evaluation").write_report("prediction_evaluation", table)
 
 
 def model_error_by_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Experiment metrics per prediction run, appended to the run log table."""
     rows = ev.run_log(given(spark, tables_dir, "predictions_daily"), given(spark, tables_dir, "ohlcv_daily"))
-    return Warehouse.scratch(spark, "run-log").write_report("run_log", rows, mode="append")
+    return Warehouse.scratch(spark, "run-log").write_report("run_log", rows)
 
 
 def baseline_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwise.operators.features import daily_returns as _daily_returns
 from barwise.operators.features import features_daily as _features_daily
 from barwise.operators.features import trainable_rows as _trainable_rows
 from barwise.operators.merge import max_id, ticker_date_code, upsert
@@ -109,6 +110,11 @@ def trainable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _trainable_rows(given(spark, tables_dir, "ohlcv_daily"))
 
 
+def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close and adjusted-close returns of every stored bar, with the gap since the previous bar."""
+    return _daily_returns(given(spark, tables_dir, "ohlcv_daily"))
+
+
 def features_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven features of every stored bar, written as a feature table keyed by (ticker_id, dt)."""
     from barwise.sources import Warehouse
@@ -160,6 +166,7 @@ def incremental_training_refresh(spark: SparkSession, tables_dir: str, ds=None,
 __all__ = [
     "affected_bars",
     "build_training_dataset",
+    "daily_returns",
     "features_daily",
     "incremental_training_refresh",
     "nightly_refresh",

@@ -144,8 +144,18 @@ class Warehouse:
         for name in names:
             self.create(name, read_table(self.spark, tables_dir, name))
 
-    def write_report(self, name: str, df: DataFrame, mode: str = "append") -> DataFrame:
-        """Write a job report (load report, run log...) and return it read back."""
-        path = f"{self.root}/_reports/{name}"
-        df.write.mode(mode).parquet(path)
+    def write_report(self, name: str, df: DataFrame, run_id: str | None = None) -> DataFrame:
+        """Write one run's report (load report, run log...) and return it read back.
+
+        Each run lands in its own ``run_id=`` partition of ``_reports/<name>``, so
+        the folder is an append-only log of all runs and a rerun of the same
+        run id replaces only its own rows.
+        """
+        run_id = run_id or uuid.uuid4().hex
+        path = f"{self.root}/_reports/{name}/run_id={run_id}"
+        df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+    def report_log(self, name: str) -> DataFrame:
+        """Every run's rows of a report, with their run_id."""
+        return self.spark.read.parquet(f"{self.root}/_reports/{name}")

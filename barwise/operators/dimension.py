@@ -1,0 +1,23 @@
+"""Joining a large, possibly skewed fact side to a small dimension.
+
+The vendor feed can hold a large share of its rows under one symbol. A
+shuffle join on symbol would send all of them to one task, so symbol lists
+(the universe, the ticker registry) are broadcast instead, but only after
+a bounded check of their size: ``limit(max_rows + 1).count()`` stops reading
+once the bound is passed. Beyond the bound the join is left to the planner,
+where adaptive execution splits skewed partitions of a sort-merge join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged."""
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

@@ -121,7 +121,9 @@ def to_bar_rows(feed: DataFrame, tickers: DataFrame, source: str = "yfinance") -
     Columns: ticker_id, dt, the five prices (null or NaN as 0), volume truncated
     toward zero, source. Repeats are kept; dividends and splits are dropped.
     """
-    return feed.join(tickers.select("symbol", "ticker_id"), "symbol", "inner").select(
+    from barwise.operators.dimension import bounded_broadcast
+
+    return feed.join(bounded_broadcast(tickers.select("symbol", "ticker_id")), "symbol", "inner").select(
         F.col("ticker_id").cast("bigint"),
         wall_date("bar_date").alias("dt"),
         *[zero_if_missing(m).alias(m) for m in MEASURES[:-1]],

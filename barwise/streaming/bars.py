@@ -95,8 +95,9 @@ def load_count_stream(wh: Warehouse, source_path: str, checkpoint: str, max_file
     """Deliveries per symbol: rows, distinct bar dates, first/last date, newest fetch time.
 
     The stream keeps per (symbol, dt) its row count and newest fetch time in
-    state; each batch upserts those rows into a table, and the per-symbol
-    figures are an aggregate over it, so distinct dates are exact.
+    state; each batch upserts those rows into a year-partitioned table
+    (rewriting only the years it touched), and the per-symbol figures are an
+    aggregate over it, so distinct dates are exact.
     """
     spark = wh.spark
     feed = bar_feed_stream(spark, source_path, max_files)
@@ -109,7 +110,9 @@ def load_count_stream(wh: Warehouse, source_path: str, checkpoint: str, max_file
 
     def apply(updates: DataFrame, epoch_id: int) -> None:
         fresh = wh.materialize(updates, f"counts-{epoch_id}")
-        upsert_keyed_folder(spark, path, fresh, ["symbol", "dt"], lambda df: wh.materialize(df, "counts-merged"))
+        upsert_keyed_folder(
+            spark, path, fresh, ["symbol", "dt"], lambda df: wh.materialize(df, "counts-merged"), year_of="dt"
+        )
 
     run_to_completion(stream, checkpoint, apply)
     return spark.read.parquet(path).groupBy("symbol").agg(

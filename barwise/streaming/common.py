@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise.schemas import BAR_FEED, BAR_TEXT_FEED
@@ -63,12 +64,28 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_keyed_folder(spark: SparkSession, path: str, fresh: DataFrame, keys: list[str], stage) -> None:
+def upsert_keyed_folder(
+    spark: SparkSession, path: str, fresh: DataFrame, keys: list[str], stage, year_of: str | None = None
+) -> None:
     """Replace the rows of ``keys`` present in ``fresh`` in a Parquet folder; insert the others.
 
     ``stage(df)`` materialises the merged rows apart from the folder before it
-    is overwritten, so the write never reads the folder it replaces.
+    is overwritten, so the write never reads the folder it replaces. With
+    ``year_of`` the folder is split by the year of that date column and only
+    the years present in ``fresh`` are read and replaced.
     """
+    if year_of is None:
+        kept = read_if_exists(spark, path)
+        merged = fresh if kept is None else kept.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
+        stage(merged).write.mode("overwrite").parquet(path)
+        return
+    fresh = fresh.withColumn("year", F.year(year_of))
+    years = [r[0] for r in fresh.select("year").distinct().collect()]
     kept = read_if_exists(spark, path)
-    merged = fresh if kept is None else kept.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
-    stage(merged).write.mode("overwrite").parquet(path)
+    if kept is not None:
+        kept = kept.where(F.col("year").isin(years)).join(fresh.select(*keys), keys, "left_anti")
+    merged = fresh if kept is None else kept.unionByName(fresh)
+    (
+        stage(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year").parquet(path)
+    )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from barwise.operators.features import daily_returns as _daily_returns
 from barwise.operators.features import features_daily as _features_daily
 from barwise.operators.features import trainable_rows as _trainable_rows
+from barwise.operators.dimension import bounded_broadcast
 from barwise.operators.merge import max_id, ticker_date_code, upsert
 from barwise.plans.common import as_date, as_timestamp, given, midnight_utc, newest_stored_date, warehouse_from
 from barwise.plans.ingest import daily_upsert, default_ds
@@ -56,40 +57,70 @@ def rebuild_training(wh: Warehouse, run_ts: Column) -> None:
     upsert_training_rows(wh, _trainable_rows(wh.read("ohlcv_daily")), run_ts)
 
 
-def affected_bars(bars: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bars needed to rebuild what ``changed`` (ticker_id, dt keys) can affect.
+def affected_spans(
+    recent_bars: DataFrame, all_bars: DataFrame, changed: DataFrame, lookback_days: int
+) -> DataFrame:
+    """Per changed ticker: read_from (20 bars before its earliest change) and keep_from.
 
-    Returns (bars of changed tickers from 20 bars before their earliest change,
-    per ticker the first asof_date whose row can change). Only the (ticker_id,
-    dt) columns of the changed tickers' older history are shuffled to find the
-    20th earlier bar.
+    keep_from is the bar just before the earliest change: the first row whose
+    label or features can change. The 20 earlier bars are looked for in
+    ``recent_bars`` (bars from ``lookback_days`` before the earliest change)
+    first; only tickers with fewer bars there (new or sparse histories) are
+    looked up in ``all_bars``. Only (ticker_id, dt) columns take part.
     """
-    first_change = changed.groupBy("ticker_id").agg(F.min("dt").alias("first_change"))
-    earlier = bars.select("ticker_id", "dt").join(first_change, "ticker_id", "inner").where(
-        F.col("dt") < F.col("first_change")
-    )
+    first_change = bounded_broadcast(changed.groupBy("ticker_id").agg(F.min("dt").alias("first_change")))
     back = Window.partitionBy("ticker_id").orderBy(F.col("dt").desc())
-    bounds = (
-        earlier.withColumn("back", F.row_number().over(back))
-        .where(F.col("back") <= 20)
-        .groupBy("ticker_id")
-        .agg(F.min("dt").alias("read_from"), F.max("dt").alias("keep_from"))
-    )
-    spans = first_change.join(bounds, "ticker_id", "left").select(
+
+    def last_20_before(bars: DataFrame) -> DataFrame:
+        return (
+            bars.select("ticker_id", "dt")
+            .join(first_change, "ticker_id", "inner")
+            .where(F.col("dt") < F.col("first_change"))
+            .withColumn("back", F.row_number().over(back))
+            .where(F.col("back") <= 20)
+            .groupBy("ticker_id")
+            .agg(F.min("dt").alias("read_from"), F.max("dt").alias("keep_from"), F.count(F.lit(1)).alias("found"))
+        )
+
+    complete = last_20_before(recent_bars).where(F.col("found") >= 20)
+    short = first_change.join(complete, "ticker_id", "left_anti").select("ticker_id")
+    rest = last_20_before(all_bars.join(bounded_broadcast(short), "ticker_id", "left_semi"))
+    bounds = complete.unionByName(rest)
+    return first_change.join(bounds, "ticker_id", "left").select(
         "ticker_id",
         F.coalesce("read_from", "first_change").alias("read_from"),
         F.coalesce("keep_from", "first_change").alias("keep_from"),
     )
-    needed = bars.join(spans, "ticker_id", "inner").where(F.col("dt") >= F.col("read_from")).drop("read_from", "keep_from")
-    return needed, spans.select("ticker_id", "keep_from")
 
 
-def refresh_training(wh: Warehouse, changed: DataFrame, run_ts: Column) -> DataFrame:
-    """Rebuild only the training rows that changed bars can affect; returns those rows."""
-    needed, spans = affected_bars(wh.read("ohlcv_daily"), changed)
+def refresh_training(wh: Warehouse, changed: DataFrame, run_ts: Column, lookback_days: int = 120) -> DataFrame:
+    """Rebuild only the training rows that changed bars can affect; returns those rows.
+
+    Bars are read from the year of the lowest needed date on (partition
+    pruning), and training partitions are rewritten only for the years of
+    the rebuilt rows.
+    """
+    floor = changed.agg(F.min("dt")).first()[0]
+    if floor is None:
+        return changed.sparkSession.createDataFrame([], TRAINING_DATASET).drop("id", "created_at")
+    search_from = floor - _dt.timedelta(days=lookback_days)
+    spans = affected_spans(
+        wh.read("ohlcv_daily", from_year=search_from.year).where(F.col("dt") >= F.lit(search_from)),
+        wh.read("ohlcv_daily"),
+        changed,
+        lookback_days,
+    )
+    spans = wh.materialize(spans, "refresh-spans")
+    lowest = spans.agg(F.min("read_from")).first()[0]
+    needed = (
+        wh.read("ohlcv_daily", from_year=lowest.year)
+        .join(bounded_broadcast(spans), "ticker_id", "inner")
+        .where(F.col("dt") >= F.col("read_from"))
+        .drop("read_from", "keep_from")
+    )
     rows = (
         _trainable_rows(needed)
-        .join(spans, "ticker_id", "inner")
+        .join(bounded_broadcast(spans.select("ticker_id", "keep_from")), "ticker_id", "inner")
         .where(F.col("asof_date") >= F.col("keep_from"))
         .drop("keep_from")
     )
@@ -164,7 +195,7 @@ def incremental_training_refresh(spark: SparkSession, tables_dir: str, ds=None,
 
 
 __all__ = [
-    "affected_bars",
+    "affected_spans",
     "build_training_dataset",
     "daily_returns",
     "features_daily",

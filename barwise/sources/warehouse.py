@@ -74,12 +74,19 @@ class Warehouse:
             return False
         return True
 
-    def read(self, name: str, years: list[int] | None = None) -> DataFrame:
-        """The table's rows in its declared columns; ``years`` prunes partitions."""
+    def read(self, name: str, years: list[int] | None = None, from_year: int | None = None) -> DataFrame:
+        """The table's rows in its declared columns.
+
+        ``years`` (a list) or ``from_year`` (that year and later) prune year
+        partitions, so only their files are listed and read.
+        """
         spec = STORED[name]
         df = self.spark.read.schema(self._file_schema(spec)).parquet(self.path(name))
-        if years is not None and spec.year_of is not None:
-            df = df.where(F.col("year").isin(list(years)))
+        if spec.year_of is not None:
+            if years is not None:
+                df = df.where(F.col("year").isin(list(years)))
+            if from_year is not None:
+                df = df.where(F.col("year") >= F.lit(from_year))
         return conform(df, spec.schema)
 
     # ---- writes -----------------------------------------------------------

@@ -119,3 +119,14 @@ def test_create_tables_keeps_existing_rows(spark, small_dir):
     n = seeded.read("tickers").count()
     maintenance.create_missing_tables(seeded)
     assert seeded.read("tickers").count() == n and seeded.read("ohlcv_daily").count() == 0
+
+
+def test_refresh_search_window_does_not_change_the_rows(spark, small_dir):
+    ds = dt.date(2025, 10, 31)
+    results = []
+    for lookback in (1, 100_000):
+        w = warehouse_from(spark, small_dir, ["tickers", "ohlcv_daily", "training_dataset"], f"refresh-{lookback}")
+        batch = ingest.daily_upsert(w, given(spark, small_dir, "ticker_list"), given(spark, small_dir, "bar_feed"), ds).batch
+        rows = training.refresh_training(w, batch.select("ticker_id", "dt"), midnight_utc(ds), lookback_days=lookback)
+        results.append(sorted(map(tuple, rows.collect())))
+    assert results[0] == results[1] and results[0]

@@ -58,10 +58,12 @@ def as_timestamp(value) -> Column:
 
 
 def warehouse_from(spark: SparkSession, tables_dir: str, names: list[str], label: str) -> Warehouse:
-    """A fresh warehouse seeded with the stored tables of a tables folder."""
-    wh = Warehouse.scratch(spark, label)
-    wh.import_tables(tables_dir, names)
-    return wh
+    """A fresh warehouse whose stored tables ``names`` start as the files of a tables folder.
+
+    Nothing is copied up front: a table is read from the folder until the job
+    first writes it.
+    """
+    return Warehouse.scratch(spark, label, base=tables_dir, base_tables=names)
 
 
 def given(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

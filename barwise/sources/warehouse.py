@@ -12,6 +12,10 @@ the partitions present. Staging folders are written once per publish and kept
 under ``_staging`` of the warehouse; a failed publish can be redone from them.
 This assumes one writer per table; concurrent writers need a table format
 with atomic commits.
+
+A warehouse may be layered over a read-only folder of given table files
+(``base``): a table that was never written is read from there, and its first
+write moves it into the warehouse layout in full.
 """
 
 from __future__ import annotations
@@ -47,16 +51,34 @@ def _with_year(spec: TableSpec, df: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """Stored tables under one root folder."""
+    """Stored tables under one root folder, optionally layered over given table files."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, base_tables: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base.rstrip("/") if base else None
+        self.base_tables = set(base_tables) if base_tables is not None else None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
-        """A new, empty warehouse in the session's work folder."""
-        return cls(spark, f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}")
+    def scratch(
+        cls, spark: SparkSession, label: str = "warehouse", base: str | None = None, base_tables: list[str] | None = None
+    ) -> "Warehouse":
+        """A new warehouse in the session's work folder, empty or layered over ``base``."""
+        return cls(spark, f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}", base, base_tables)
+
+    def _base_path(self, name: str) -> str | None:
+        if self.base is None or (self.base_tables is not None and name not in self.base_tables):
+            return None
+        return f"{self.base}/{name}.parquet"
+
+    def _read_base(self, name: str) -> DataFrame | None:
+        path = self._base_path(name)
+        if path is None:
+            return None
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            return None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -66,7 +88,8 @@ class Warehouse:
             return spec.schema
         return T.StructType(spec.schema.fields + [T.StructField("year", T.IntegerType())])
 
-    def exists(self, name: str) -> bool:
+    def owns(self, name: str) -> bool:
+        """True when the table has been written into this warehouse's own folder."""
         spec = STORED[name]
         try:
             self.spark.read.schema(self._file_schema(spec)).parquet(self.path(name))
@@ -74,6 +97,9 @@ class Warehouse:
             return False
         return True
 
+    def exists(self, name: str) -> bool:
+        return self.owns(name) or self._read_base(name) is not None
+
     def read(self, name: str, years: list[int] | None = None, from_year: int | None = None) -> DataFrame:
         """The table's rows in its declared columns.
 
@@ -81,12 +107,19 @@ class Warehouse:
         partitions, so only their files are listed and read.
         """
         spec = STORED[name]
-        df = self.spark.read.schema(self._file_schema(spec)).parquet(self.path(name))
+        if self.owns(name):
+            df = self.spark.read.schema(self._file_schema(spec)).parquet(self.path(name))
+            year = F.col("year")
+        else:
+            df = self._read_base(name)
+            if df is None:
+                raise FileNotFoundError(f"table {name} is neither stored nor given")
+            year = F.year(spec.year_of) if spec.year_of else None
         if spec.year_of is not None:
             if years is not None:
-                df = df.where(F.col("year").isin(list(years)))
+                df = df.where(year.isin(list(years)))
             if from_year is not None:
-                df = df.where(F.col("year") >= F.lit(from_year))
+                df = df.where(year >= F.lit(from_year))
         return conform(df, spec.schema)
 
     # ---- writes -----------------------------------------------------------
@@ -136,6 +169,12 @@ class Warehouse:
         if spec.year_of is None:
             self.replace(name, df)
             return
+        if not self.owns(name):
+            # First write of a table read from the given files: write it whole.
+            touched = [r[0] for r in df.select(F.year(spec.year_of)).distinct().collect()]
+            rest = self.read(name).where(~F.year(spec.year_of).isin(touched))
+            self.replace(name, rest.unionByName(conform(df, spec.schema)))
+            return
         staged = self._stage(name, conform(df, spec.schema))
         (
             self._writer(spec, staged)

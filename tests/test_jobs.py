@@ -47,6 +47,8 @@ def test_daily_upsert_twice_changes_nothing_and_keeps_ids(spark, small_dir, wh):
 
 
 def test_daily_upsert_rewrites_only_the_touched_year(spark, small_dir, wh):
+    # The first write moves the table into the warehouse layout.
+    ingest.daily_upsert(wh, given(spark, small_dir, "ticker_list"), given(spark, small_dir, "bar_feed"), dt.date(2025, 10, 30))
     root = wh.path("ohlcv_daily")[len("file:"):] if wh.path("ohlcv_daily").startswith("file:") else wh.path("ohlcv_daily")
     if not os.path.isdir(root):
         pytest.skip("warehouse is not on a local file system")
@@ -113,6 +115,7 @@ def test_delete_tickers_empties_every_table_of_removed_ids(spark, small_dir, wh)
 
 def test_create_tables_keeps_existing_rows(spark, small_dir):
     wh = Warehouse.scratch(spark, "create-test")
+    assert not wh.exists("tickers")
     assert maintenance.create_missing_tables(wh) == ["tickers", "ohlcv_daily", "training_dataset", "predictions_daily"]
     assert maintenance.create_missing_tables(wh) == []
     seeded = warehouse_from(spark, small_dir, ["tickers"], "create-seeded")

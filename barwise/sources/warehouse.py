@@ -39,10 +39,15 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="barwise-")
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            context = spark.sparkContext
+        except Exception:  # sessions without a local context (Spark Connect)
+            context = None
+        root = context.getCheckpointDir() if context is not None else None
+        if not root:
+            root = tempfile.mkdtemp(prefix="barwise-")
+            if context is not None:
+                context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

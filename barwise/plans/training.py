@@ -47,7 +47,8 @@ def upsert_training_rows(wh: Warehouse, rows: DataFrame, run_ts: Column, years:
         stored, rows, TRAIN_KEYS, TRAIN_VALUES, TRAINING_DATASET, new_id, defaults={"created_at": run_ts}
     )
     if years is None:
-        wh.replace("training_dataset", merged)
+        # The upsert never deletes, so every stored year is present in the output.
+        wh.replace("training_dataset", merged, keeps_partitions=True)
     else:
         wh.replace_years("training_dataset", merged)
 

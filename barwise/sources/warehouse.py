@@ -4,12 +4,13 @@ Each stored table is a Parquet folder. Fact tables are split by the calendar
 year of their date column and sorted by ticker and date inside the files, so a
 daily load rewrites one year and date filters prune the rest.
 
-Parquet has no transactions and a plan cannot overwrite the folder it reads.
-Every write therefore first materialises the complete new content of the
-affected partitions in a staging folder, then publishes it: a full overwrite
-or, for partial updates, ``partitionOverwriteMode=dynamic``, which replaces only
-the partitions present. Staging folders are written once per publish and kept
-under ``_staging`` of the warehouse; a failed publish can be redone from them.
+Parquet has no transactions. A partial update publishes with
+``partitionOverwriteMode=dynamic``: Spark writes the new files aside and swaps
+only the partitions present at job commit, so the plan may read the
+partitions it replaces. A plain overwrite deletes the old files before the
+write starts, so a rewrite that reads the table (and may empty a partition,
+as deletes do) first materialises its rows in a staging folder under
+``_staging``. Staging folders are kept; a failed publish can be redone from them.
 This assumes one writer per table; concurrent writers need a table format
 with atomic commits.
 
@@ -162,31 +163,52 @@ class Warehouse:
         self._writer(spec, conform(src, spec.schema)).mode("overwrite").parquet(self.path(name))
         return True
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Rewrite the whole table with ``df``, which may read the table itself."""
+    def replace(self, name: str, df: DataFrame, keeps_partitions: bool = False) -> None:
+        """Rewrite the whole table with ``df``, which may read the table itself.
+
+        A table not yet written here is written directly (its rows come from the
+        given files). With ``keeps_partitions`` (``df`` holds rows for every
+        year the table has, as a merge that never deletes does) a partitioned
+        table is replaced by dynamic partition overwrite, which reads the old
+        files until the job commits. Otherwise the rows are staged first, as an
+        overwrite deletes the old files before the write starts.
+        """
         spec = STORED[name]
-        staged = self._stage(name, conform(df, spec.schema))
-        self._writer(spec, staged).mode("overwrite").parquet(self.path(name))
+        df = conform(df, spec.schema)
+        if not self.owns(name):
+            self._writer(spec, df).mode("overwrite").parquet(self.path(name))
+        elif keeps_partitions and spec.year_of is not None:
+            self._overwrite_present_years(spec, df)
+        else:
+            staged = self._stage(name, df)
+            self._writer(spec, staged).mode("overwrite").parquet(self.path(name))
+
+    def _overwrite_present_years(self, spec: TableSpec, df: DataFrame) -> None:
+        (
+            self._writer(spec, df)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path(spec.name))
+        )
 
     def replace_years(self, name: str, df: DataFrame) -> None:
-        """Replace only the year partitions present in ``df``, which holds their full content."""
+        """Replace only the year partitions present in ``df``, which holds their full content.
+
+        Dynamic partition overwrite writes the new files aside and swaps the
+        partitions at commit, so ``df`` may read the partitions it replaces.
+        """
         spec = STORED[name]
         if spec.year_of is None:
             self.replace(name, df)
             return
+        df = conform(df, spec.schema)
         if not self.owns(name):
             # First write of a table read from the given files: write it whole.
             touched = [r[0] for r in df.select(F.year(spec.year_of)).distinct().collect()]
             rest = self.read(name).where(~F.year(spec.year_of).isin(touched))
-            self.replace(name, rest.unionByName(conform(df, spec.schema)))
+            self.replace(name, rest.unionByName(df))
             return
-        staged = self._stage(name, conform(df, spec.schema))
-        (
-            self._writer(spec, staged)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(name))
-        )
+        self._overwrite_present_years(spec, df)
 
     def import_tables(self, tables_dir: str, names: list[str]) -> None:
         """Load given table files into the warehouse layout, skipping tables that exist."""

@@ -85,3 +85,36 @@ def test_tune_ridge_alpha_marks_the_lowest_mean_rmse(spark, small_dir):
         means.setdefault(r["alpha"], []).append(r["rmse"])
     best = min(means, key=lambda a: (sum(means[a]) / len(means[a]), a))
     assert {r["alpha"] for r in rows if r["best"]} == {best}
+
+
+def test_tuning_rmse_matches_a_brute_force_walk_forward(spark, small_dir):
+    from barwise.operators import models as mdl
+    from barwise.sources import read_table
+
+    training = read_table(spark, small_dir, "training_dataset")
+    cutoffs = [dt.date(2025, 3, 3), dt.date(2025, 5, 5)]
+    got = {(r["alpha"], r["cutoff"]): r for r in mdl.tune_ridge_alpha(training, cutoffs, [10.0]).collect()}
+    pdf = mdl.with_label_dates(training).toPandas()
+    for i, c in enumerate(cutoffs):
+        nxt = cutoffs[i + 1] if i + 1 < len(cutoffs) else None
+        train = pdf[pdf["label_date"].notna() & (pdf["label_date"] < c)]
+        test = pdf[(pdf["asof_date"] >= c) & ((pdf["asof_date"] < nxt) if nxt else True)]
+        beta, _, _ = numpy_ridge(train, 10.0)
+        x = test[FEATURES].astype(float).fillna(0.0).to_numpy()
+        rmse = float(np.sqrt(np.mean((beta[0] + x @ beta[1:] - test["y_price_next"].to_numpy()) ** 2)))
+        row = got[(10.0, c)]
+        assert row["n_train"] == len(train) and row["n_test"] == len(test)
+        assert row["rmse"] == pytest.approx(rmse, rel=1e-6)
+
+
+def test_tune_models_covers_both_families_and_marks_one_setting(spark, small_dir):
+    rows = models.tune_models(
+        spark, small_dir, alphas=[1.0, 100.0], tree_grid=[{"maxDepth": 3, "maxIter": 5}],
+        cutoffs=[dt.date(2025, 5, 5)],
+    ).collect()
+    assert {r["model"] for r in rows} == {"ridge", "boosted_trees"}
+    assert len(rows) == 3
+    best = {(r["model"], r["params"]) for r in rows if r["best"]}
+    assert len(best) == 1
+    lowest = min(rows, key=lambda r: r["rmse"])
+    assert (lowest["model"], lowest["params"]) in best

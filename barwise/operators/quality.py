@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions import PRICES, wall_date
+from barwise.operators.dimension import bounded_broadcast
 from barwise.schemas import STORED
 
 
@@ -86,7 +87,7 @@ def find_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def find_orphans(tickers: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose ticker_id matches no ticker (a null ticker_id included)."""
-    known = tickers.select("ticker_id").distinct()
+    known = bounded_broadcast(tickers.select("ticker_id").distinct())
     parts = [
         df.join(known, "ticker_id", "left_anti").select(
             F.lit(name).alias("table_name"), F.col("id").cast("bigint"), F.col("ticker_id").cast("bigint")

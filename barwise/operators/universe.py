@@ -135,4 +135,6 @@ def removed_tickers(universe: DataFrame, tickers: DataFrame) -> DataFrame:
 
 def without_tickers(facts: DataFrame, removed: DataFrame) -> DataFrame:
     """Fact rows whose ticker_id is not removed; rows of unknown tickers stay."""
-    return facts.join(removed, "ticker_id", "left_anti")
+    from barwise.operators.dimension import bounded_broadcast
+
+    return facts.join(bounded_broadcast(removed), "ticker_id", "left_anti")

@@ -1,4 +1,4 @@
-"""Evaluating stored predictions against the bars of their target dates.
+"""Evaluating stored predictions and watching the model inputs.
 
 A prediction for (ticker_id, target_date) is evaluated against the stored bar
 of that ticker on that date; its adj_close is the truth, as it is the label
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwise.schemas import FEATURES
+
 
 def _with_truth(predictions: DataFrame, bars: DataFrame) -> DataFrame:
     truth = bars.select("ticker_id", F.col("dt").alias("target_date"), F.col("adj_close").alias("true_close"))
@@ -124,9 +126,32 @@ def baseline_scores(training: DataFrame) -> DataFrame:
 
 __all__ = [
     "baseline_scores",
+    "feature_drift",
     "evaluate_predictions",
     "model_error_by_ticker",
     "prediction_view",
     "run_log",
     "select_best_model",
 ]
+
+
+def feature_drift(training: DataFrame) -> DataFrame:
+    """Per ISO week (its Monday) and feature: rows, non-null values, mean and sample deviation.
+
+    The seven feature columns are unpivoted with ``stack`` and aggregated in
+    one partial aggregation; NaN values are left out like nulls. A week whose
+    mean moves away from the training window shows where a pooled model's
+    inputs drift.
+    """
+    stack = ", ".join(f"'{f}', `{f}`" for f in FEATURES)
+    long = training.select(
+        F.date_trunc("week", F.col("asof_date")).cast("date").alias("week"),
+        F.expr(f"stack({len(FEATURES)}, {stack}) as (feature, value)"),
+    )
+    value = F.when(~F.isnan("value"), F.col("value"))
+    return long.groupBy("week", "feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(value).alias("n"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("stddev"),
+    )

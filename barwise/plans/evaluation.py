@@ -43,3 +43,8 @@ def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def baseline_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE and MAE of the previous-close and five-bar-mean predictors."""
     return ev.baseline_scores(given(spark, tables_dir, "training_dataset"))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly mean and spread of each training feature."""
+    return ev.feature_drift(given(spark, tables_dir, "training_dataset"))

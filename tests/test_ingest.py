@@ -149,3 +149,13 @@ def test_symbol_list_file_keeps_file_order(spark, tmp_path):
     path.write_text("tickers:\n  - AAPL\n  - 'NVDA'\n  # a comment\n  -  msft \n\n  - ON\n")
     got = uni.clean_universe(read_symbol_list(spark, str(path))).orderBy("position").collect()
     assert [r["symbol"] for r in got] == ["AAPL", "NVDA", "msft", "ON"]
+
+
+def test_jdbc_reads_split_on_the_partition_column():
+    from barwise.sources.jdbc import read_options, write_options
+
+    opts = read_options("jdbc:postgresql://db/bars", "ohlcv_daily", {"user": "u"}, "ticker_id", (1, 1000), 8)
+    assert opts["partitionColumn"] == "ticker_id" and opts["numPartitions"] == "8"
+    assert (opts["lowerBound"], opts["upperBound"]) == ("1", "1001") and opts["user"] == "u"
+    assert "partitionColumn" not in read_options("jdbc:x", "tickers")
+    assert write_options("jdbc:x", "tickers", batch_size=1000)["batchsize"] == "1000"

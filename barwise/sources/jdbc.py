@@ -11,8 +11,6 @@ staging table that the database merges itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from barwise.schemas import STORED, conform
 
 
@@ -86,8 +84,6 @@ def write_stored_jdbc(
     first; each task writes its rows in batches of ``batch_size``.
     """
     rows = conform(df, STORED[name].schema)
-    if name in ("training_dataset", "predictions_daily"):
-        rows = rows.withColumn("created_at", F.coalesce("created_at", F.current_timestamp()))
     if num_connections:
         rows = rows.coalesce(num_connections)
     rows.write.format("jdbc").options(**write_options(url, table or name, properties, batch_size)).mode(mode).save()

@@ -159,3 +159,11 @@ def test_jdbc_reads_split_on_the_partition_column():
     assert (opts["lowerBound"], opts["upperBound"]) == ("1", "1001") and opts["user"] == "u"
     assert "partitionColumn" not in read_options("jdbc:x", "tickers")
     assert write_options("jdbc:x", "tickers", batch_size=1000)["batchsize"] == "1000"
+
+
+def test_cluster_settings_scale_with_the_input():
+    from barwise.session import cluster_settings
+
+    big = cluster_settings(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert cluster_settings(1024, 16)["spark.sql.shuffle.partitions"] == "32"

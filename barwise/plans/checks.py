@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import quality as q
@@ -96,6 +94,3 @@ def symbol_registry_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uni.symbol_registry_diff(
         uni.clean_universe(given(spark, tables_dir, "ticker_list")), given(spark, tables_dir, "tickers")
     )
-
-
-

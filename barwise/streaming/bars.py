@@ -124,9 +124,6 @@ def load_count_stream(wh: Warehouse, source_path: str, checkpoint: str, max_file
     )
 
 
-
-
-
 # ---- runs over a tables folder ---------------------------------------------
 
 

@@ -16,25 +16,25 @@ from barwise.operators.dimension import bounded_broadcast
 from barwise.schemas import STORED
 
 
-def _key_text(cols: list) -> F.Column:
-    parts = []
-    for c in cols:
-        parts.append(c.cast("string"))
-    return F.concat_ws("|", *parts)
-
-
 def duplicate_keys(df: DataFrame, check_name: str, key_cols: list) -> DataFrame:
     """Key values held by two or more rows: check_name, key_text, copies.
 
-    A key containing a null never conflicts. Counting is a partial aggregation.
+    A key containing a null never conflicts. Rows are grouped on the typed key
+    columns (a partial aggregation); the key text (values joined by '|', dates
+    as yyyy-mm-dd) is built only for the duplicated keys.
     """
+    names = [f"_k{i}" for i in range(len(key_cols))]
     not_null = reduce(lambda a, b: a & b, [c.isNotNull() for c in key_cols])
-    keyed = df.where(not_null).select(_key_text(key_cols).alias("key_text"))
+    keyed = df.where(not_null).select([c.alias(n) for c, n in zip(key_cols, names)])
     return (
-        keyed.groupBy("key_text")
+        keyed.groupBy(*names)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select(F.lit(check_name).alias("check_name"), "key_text", "copies")
+        .select(
+            F.lit(check_name).alias("check_name"),
+            F.concat_ws("|", *[F.col(n).cast("string") for n in names]).alias("key_text"),
+            "copies",
+        )
     )
 
 

@@ -14,14 +14,14 @@ from tests.helpers import assert_same_rows
 PARTS = 3
 
 
-def land(spark, small_dir, name, root, order_col):
-    """The table's rows written as PARTS files by time, oldest first."""
+def land(spark, small_dir, name, root, order_col, newest_first=False):
+    """The table's rows written as PARTS files by time, oldest first unless ``newest_first``."""
     df = given(spark, small_dir, name)
     micros = F.unix_micros(order_col)
     lo, hi = df.agg(F.min(micros), F.max(micros)).first()
     step = (hi - lo) // PARTS + 1
     paths = []
-    for i in range(PARTS):
+    for i in (reversed(range(PARTS)) if newest_first else range(PARTS)):
         path = f"{root}/part={i}"
         df.where((micros >= lo + i * step) & (micros < lo + (i + 1) * step)).coalesce(1).write.mode("overwrite").parquet(path)
         paths.append(path)
@@ -70,3 +70,13 @@ def test_text_lines_in_small_batches(spark, small_dir, sql):
     want = [(r[0], r[2], r[3], r[6], r[8]) for r in sql("stream_text_feed_upsert")]
     # Ids of symbols first seen in a later batch may differ; bars per symbol may not.
     assert_same_rows([tuple(r) for r in got], want)
+
+
+def test_late_arrival_of_older_deliveries_never_wins(spark, small_dir, sql):
+    wh = warehouse_from(spark, small_dir, ["tickers", "ohlcv_daily"], "stream-reverse")
+    land(spark, small_dir, "bar_feed", f"{wh.root}/_landing", "fetched_at", newest_first=True)
+    upsert_bar_stream(
+        wh, given(spark, small_dir, "ticker_list"), f"{wh.root}/_landing/part=*/*.parquet",
+        f"{wh.root}/_checkpoints/bars", max_files=1,
+    )
+    assert_same_rows([tuple(r) for r in bars_with_symbols(wh).collect()], sql("stream_upsert_bars"))

@@ -140,7 +140,12 @@ def backfill(
     rows, held = quarantine_failed(as_stored_bars(earliest, source))
     batch = wh.materialize(rows, "backfill-batch")
     # Reports are written before the merge: afterwards the stored files they read are replaced.
-    report = wh.write_report("backfill_report", load_report_of(universe, tickers, bars, in_date_window(feed, first, last)))
+    planned = load_report_of(universe, tickers, bars, in_date_window(feed, first, last))
+    flagged = planned.join(held.withColumn("failed", F.lit(True)), "symbol", "left")
+    report = wh.write_report(
+        "backfill_report",
+        flagged.withColumn("status", F.when(F.col("failed"), F.lit("failed")).otherwise(F.col("status"))).drop("failed"),
+    )
     wrote = merge_bars(wh, batch, mode="insert")
     return LoadResult(batch, report, batch.count(), wrote)
 
@@ -172,15 +177,23 @@ def daily_upsert(
     latest = pick_delivery(window, latest=True).join(tickers.select("symbol", "ticker_id"), "symbol", "inner")
     rows, held = quarantine_failed(as_stored_bars(latest, source))
     batch = wh.materialize(rows, "daily-batch")
-    report = wh.write_report(
-        "daily_report",
-        batch.groupBy("symbol").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sort_array(F.collect_list("dt")).alias("dates"),
-        ).withColumn("ds", F.lit(ds)),
+    loaded = batch.groupBy("symbol").agg(
+        F.lit("loaded").alias("status"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sort_array(F.collect_list("dt")).alias("dates"),
+    )
+    quarantined = held.select(
+        "symbol", F.lit("quarantined").alias("status"), F.lit(0).cast("bigint").alias("rows"),
+        F.array().cast("array<date>").alias("dates"),
+    )
+    report = wh.write_report("daily_report", loaded.unionByName(quarantined).withColumn("ds", F.lit(ds)))
+    attempted = batch.count()
+    wh.write_report(
+        "daily_totals",
+        wh.spark.createDataFrame([(ds, attempted)], "ds date, rows_attempted bigint"),
     )
     wrote = merge_bars(wh, batch, mode="upsert")
-    return LoadResult(batch, report, batch.count(), wrote)
+    return LoadResult(batch, report, attempted, wrote)
 
 
 def load_text_feed(wh: Warehouse, lines: DataFrame, source: str = "yfinance") -> LoadResult:

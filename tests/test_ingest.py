@@ -167,3 +167,24 @@ def test_cluster_settings_scale_with_the_input():
     big = cluster_settings(100 * 1024**4, 8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert cluster_settings(1024, 16)["spark.sql.shuffle.partitions"] == "32"
+
+
+def test_csv_deliveries_normalise_like_parquet(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from barwise.sources.vendor import read_landed
+
+    # Made-up vendor CSV file of one symbol for the test.
+    (tmp_path / "AAPL_2024-01-03.csv").write_text(
+        "Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-02 00:00:00+09:00,1.0,2.0,0.5,1.5,1.4,10.9\n2024-01-03,,2.0,0.5,NaN,1.4,7\n"
+    )
+    schema = T.StructType(
+        [T.StructField("Date", T.StringType())]
+        + [T.StructField(c, T.DoubleType()) for c in ["Open", "High", "Low", "Close", "Adj Close", "Volume"]]
+    )
+    raw = read_landed(spark, str(tmp_path / "*.csv"), "csv", schema, symbol_from_path=r"/([^/_]+)_[^/]*\.csv$")
+    bars = nrm.normalize_vendor_bars(raw.withColumn("fetched_at", F.current_timestamp())).orderBy("dt").collect()
+    assert [(r["symbol"], r["dt"], r["open"], r["close"], r["volume"]) for r in bars] == [
+        ("AAPL", D(2024, 1, 2), 1.0, 1.5, 10.9),
+        ("AAPL", D(2024, 1, 3), 0.0, 0.0, 7.0),
+    ]

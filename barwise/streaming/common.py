@@ -69,10 +69,10 @@ def upsert_keyed_folder(
 ) -> None:
     """Replace the rows of ``keys`` present in ``fresh`` in a Parquet folder; insert the others.
 
-    ``stage(df)`` materialises the merged rows apart from the folder before it
-    is overwritten, so the write never reads the folder it replaces. With
-    ``year_of`` the folder is split by the year of that date column and only
-    the years present in ``fresh`` are read and replaced.
+    Without ``year_of`` the folder is overwritten whole, so ``stage(df)`` first
+    materialises the merged rows apart from it. With ``year_of`` the folder is
+    split by the year of that date column and only the years present in
+    ``fresh`` are read and replaced, by dynamic partition overwrite.
     """
     if year_of is None:
         kept = read_if_exists(spark, path)
@@ -85,7 +85,6 @@ def upsert_keyed_folder(
     if kept is not None:
         kept = kept.where(F.col("year").isin(years)).join(fresh.select(*keys), keys, "left_anti")
     merged = fresh if kept is None else kept.unionByName(fresh)
-    (
-        stage(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year").parquet(path)
-    )
+    # Dynamic partition overwrite swaps the touched years at commit, so the
+    # plan may read them without a staged copy.
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)

@@ -33,16 +33,27 @@ def max_id(table: DataFrame, id_col: str = "id") -> Column:
     return F.coalesce(table.agg(F.max(id_col)).scalar(), F.lit(0).cast("bigint"))
 
 
-def dedupe_by(batch: DataFrame, keys: Sequence[str], order_col: str, keep: str = "last") -> DataFrame:
+def dedupe_by(batch: DataFrame, keys: Sequence[str], order_col: str | None, keep: str = "last") -> DataFrame:
     """One row per key: the one with the largest (``keep='last'``) or smallest order value.
 
-    Ties: any of the tied rows. Implemented as a partial aggregation, so hot keys
-    are reduced map-side.
+    Ties: any of the tied rows. Implemented as a partial aggregation, so hot
+    keys are reduced map-side. Without an order column there is no rule for
+    choosing, so a repeated key fails the query (lazily, when the batch is
+    computed) instead of keeping an arbitrary row.
     """
     others = [c for c in batch.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in others])
+    if order_col is None:
+        key_text = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
+        grouped = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.first(row).alias("_row"))
+        checked = grouped.withColumn(
+            "_row",
+            F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("repeated key without an order: "), key_text)))
+            .otherwise(F.col("_row")),
+        )
+        return checked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
     pick = F.max_by if keep == "last" else F.min_by
-    chosen = pick(F.struct(*[F.col(c) for c in others]), F.col(order_col))
-    return batch.groupBy(*keys).agg(chosen.alias("_row")).select(
+    return batch.groupBy(*keys).agg(pick(row, F.col(order_col)).alias("_row")).select(
         *keys, *[F.col(f"_row.{c}").alias(c) for c in others]
     )
 

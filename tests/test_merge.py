@@ -98,3 +98,13 @@ def test_resolve_strict_names_the_unresolved_symbol(spark):
     assert {r["symbol"]: r["ticker_id"] for r in uni.resolve_ticker_ids(universe, tickers).collect()} == {"MSFT": 5, "ZZZ": None}
     with pytest.raises(Exception, match="ZZZ"):
         uni.resolve_ticker_ids(universe, tickers, strict=True).collect()
+
+
+def test_repeats_without_an_order_fail(spark):
+    import pytest
+
+    b = batch(spark, [(1, D(2024, 1, 3), 12.0, 1), (1, D(2024, 1, 3), 13.0, 2)]).drop("seq")
+    with pytest.raises(Exception, match="repeated key"):
+        dedupe_by(b, ["ticker_id", "dt"], None).collect()
+    single = batch(spark, [(1, D(2024, 1, 3), 12.0, 1), (1, D(2024, 1, 4), 13.0, 2)]).drop("seq")
+    assert dedupe_by(single, ["ticker_id", "dt"], None).count() == 2

@@ -80,3 +80,18 @@ def test_late_arrival_of_older_deliveries_never_wins(spark, small_dir, sql):
         f"{wh.root}/_checkpoints/bars", max_files=1,
     )
     assert_same_rows([tuple(r) for r in bars_with_symbols(wh).collect()], sql("stream_upsert_bars"))
+
+
+def test_replayed_deliveries_change_nothing(spark, small_dir, sql):
+    wh = warehouse_from(spark, small_dir, ["tickers", "ohlcv_daily"], "stream-replay")
+    land(spark, small_dir, "bar_feed", f"{wh.root}/_landing/first", "fetched_at")
+    src = f"{wh.root}/_landing/*/part=*/*.parquet"
+    checkpoint = f"{wh.root}/_checkpoints/bars"
+    ticker_list = given(spark, small_dir, "ticker_list")
+    upsert_bar_stream(wh, ticker_list, src, checkpoint, max_files=1)
+    once = sorted(map(tuple, wh.read("ohlcv_daily").collect()), key=str)
+    # The same deliveries land again as new files.
+    land(spark, small_dir, "bar_feed", f"{wh.root}/_landing/again", "fetched_at")
+    upsert_bar_stream(wh, ticker_list, src, checkpoint, max_files=1)
+    assert sorted(map(tuple, wh.read("ohlcv_daily").collect()), key=str) == once
+    assert_same_rows([tuple(r) for r in bars_with_symbols(wh).collect()], sql("stream_upsert_bars"))

@@ -41,9 +41,9 @@ def assert_same_rows(actual, expected, tol: float = 1e-6):
         assert len(x) == len(y) and all(_close(p, q, tol) for p, q in zip(x, y)), f"{x} != {y}"
 
 
-def physical_plan(df) -> str:
-    """The physical plan text that ``explain()`` prints."""
+def physical_plan(df, mode: str | None = None) -> str:
+    """The physical plan text that ``explain()`` prints (``mode='formatted'`` for scan details)."""
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(mode=mode) if mode else df.explain()
     return out.getvalue()

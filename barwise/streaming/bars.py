@@ -42,13 +42,15 @@ def upsert_bar_stream(
     source: str = "yfinance",
     max_files: int | None = None,
     after_batch: Callable[[Warehouse, DataFrame], None] | None = None,
-) -> None:
+    processing_time: str | None = None,
+):
     """Keep the stored bar table current with the landed feed at ``source_path``.
 
     Unregistered universe symbols are registered before the stream starts
     (keyed by symbol, so restarts register nothing twice). Only universe
     symbols count. ``after_batch(wh, changed)`` runs after each bar write with
-    the (ticker_id, dt) keys it changed.
+    the (ticker_id, dt) keys it changed. With ``processing_time`` the stream
+    keeps running and its query handle is returned.
     """
     spark = wh.spark
     universe = uni.clean_universe(ticker_list)
@@ -64,7 +66,7 @@ def upsert_bar_stream(
         if merge_bars(wh, batch, mode="upsert") and after_batch is not None:
             after_batch(wh, batch.select("ticker_id", "dt"))
 
-    run_to_completion(stream, checkpoint, apply)
+    return run_to_completion(stream, checkpoint, apply, processing_time=processing_time)
 
 
 def latest_bar_stream(wh: Warehouse, source_path: str, checkpoint: str, max_files: int | None = None) -> DataFrame:

@@ -39,21 +39,29 @@ def run_to_completion(
     on_batch: Callable[[DataFrame, int], None] | None = None,
     output_mode: str = "update",
     sink_path: str | None = None,
-) -> None:
-    """Process everything landed so far, then stop; progress is kept in ``checkpoint``.
-
-    With ``on_batch`` each micro-batch goes to that function (``foreachBatch``);
-    otherwise rows are appended to the Parquet folder ``sink_path``, whose file
-    sink commits each batch exactly once.
+    processing_time: str | None = None,
+):
+    """Run a stream with its progress kept in ``checkpoint``.
+
+    By default everything landed so far is processed and the query stops
+    (``availableNow``), so the job can be scheduled like a batch job. With
+    ``processing_time`` (for example ``"1 minute"``) the query keeps running
+    and its handle is returned. With ``on_batch`` each micro-batch goes to
+    that function (``foreachBatch``); otherwise rows are appended to the
+    Parquet folder ``sink_path``, whose file sink commits each batch once.
     """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     if on_batch is not None:
         query = writer.outputMode(output_mode).foreachBatch(on_batch).start()
     else:
         query = writer.outputMode("append").format("parquet").option("path", sink_path).start()
+    if processing_time:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

@@ -95,3 +95,16 @@ def test_replayed_deliveries_change_nothing(spark, small_dir, sql):
     upsert_bar_stream(wh, ticker_list, src, checkpoint, max_files=1)
     assert sorted(map(tuple, wh.read("ohlcv_daily").collect()), key=str) == once
     assert_same_rows([tuple(r) for r in bars_with_symbols(wh).collect()], sql("stream_upsert_bars"))
+
+
+def test_a_continuous_stream_can_be_stopped_and_resumed(spark, small_dir, sql):
+    wh = warehouse_from(spark, small_dir, ["tickers", "ohlcv_daily"], "stream-continuous")
+    land(spark, small_dir, "bar_feed", f"{wh.root}/_landing", "fetched_at")
+    src = f"{wh.root}/_landing/part=*/*.parquet"
+    checkpoint = f"{wh.root}/_checkpoints/bars"
+    ticker_list = given(spark, small_dir, "ticker_list")
+    query = upsert_bar_stream(wh, ticker_list, src, checkpoint, max_files=1, processing_time="1 second")
+    query.processAllAvailable()
+    query.stop()
+    upsert_bar_stream(wh, ticker_list, src, checkpoint, max_files=1)
+    assert_same_rows([tuple(r) for r in bars_with_symbols(wh).collect()], sql("stream_upsert_bars"))

@@ -103,3 +103,40 @@ def test_upserts_are_idempotent_and_keep_ids(spark, stored_keys, batch_keys, pri
     assert len(set(ids.values())) == len(ids) == len(set(stored_keys) | set(batch_keys))
     for i, (t, d) in enumerate(stored_keys):
         assert ids[(t, START + dt.timedelta(days=d))] == i + 1
+
+
+PLAIN = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+# Characters of made-up measure text: digits, signs, points, exponents, separators,
+# letters of junk values and several kinds of Unicode white space.
+ALPHABET = "0123456789+-.eE,NaN/x \t\n\u00a0\u3000\u2003"
+measure_texts = st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=8))
+
+
+def python_measure(text):
+    """The readable rule and value written out in Python."""
+    import re
+
+    if text is None:
+        return True, 0.0
+    trimmed = text.strip(" \t\n\r\x0b\x0c\u00a0\u3000\u2003")
+    if trimmed in ("", "NaN"):
+        return True, 0.0
+    if re.fullmatch(PLAIN, trimmed):
+        return True, float(trimmed)
+    return False, None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(measure_texts, min_size=1, max_size=40))
+def test_measure_parsing_matches_the_rule(spark, texts):
+    from barwise.functions import is_readable_measure, parse_measure
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", is_readable_measure("t").alias("ok"), parse_measure("t").alias("v")).collect()
+    for row in got:
+        ok, value = python_measure(row["t"])
+        assert row["ok"] == ok, row
+        if ok:
+            assert row["v"] == pytest.approx(value), row
+        else:
+            assert row["v"] is None, row

@@ -140,3 +140,58 @@ def test_measure_parsing_matches_the_rule(spark, texts):
             assert row["v"] == pytest.approx(value), row
         else:
             assert row["v"] is None, row
+
+
+# Made-up symbol-list entries: letters of both cases, suffix characters and white space.
+symbol_texts = st.one_of(st.none(), st.text(alphabet="aAbBqQ.-1 \t\n ", max_size=6))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(symbol_texts, min_size=0, max_size=30))
+def test_universe_matches_python_cleaning(spark, entries):
+    from barwise.operators.universe import clean_universe
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(entries)], "position bigint, symbol string")
+    want = {}
+    for i, s in enumerate(entries):
+        if s is None:
+            continue
+        t = s.strip(" \t\n ")
+        if t and t not in want:
+            want[t] = i
+    assert {r["symbol"]: r["position"] for r in clean_universe(df).collect()} == want
+
+
+date_texts = st.one_of(
+    st.none(),
+    st.builds(
+        lambda y, m, d, tail, pad: f"{pad}{y:04d}-{m:02d}-{d:02d}{tail}{pad}",
+        st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 32),
+        st.sampled_from(["", " 00:00:00", " 00:00:00+09:00", "T00:00:00-05:00", "x"]),
+        st.sampled_from(["", " ", "\t"]),
+    ),
+    st.text(alphabet="0123456789-/ :T", max_size=12),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(date_texts, min_size=1, max_size=30))
+def test_leading_dates_match_python(spark, texts):
+    import re
+
+    from barwise.functions import leading_date
+
+    def python_date(text):
+        if text is None:
+            return None
+        m = re.match(r"([0-9]{4})-([0-9]{2})-([0-9]{2})", text.strip(" \t\n"))
+        if not m:
+            return None
+        try:
+            return dt.date(int(m[1]), int(m[2]), int(m[3]))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for row in df.select("t", leading_date("t").alias("d")).collect():
+        assert row["d"] == python_date(row["t"]), row

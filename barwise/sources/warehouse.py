@@ -21,7 +21,6 @@ write moves it into the warehouse layout in full.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -30,26 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise.schemas import STORED, TableSpec, conform
-
-
-def work_root(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir`` of the session.
-
-    Only when the session names none (a local test session) a fresh local
-    folder is taken and registered as the checkpoint folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            context = spark.sparkContext
-        except Exception:  # sessions without a local context (Spark Connect)
-            context = None
-        root = context.getCheckpointDir() if context is not None else None
-        if not root:
-            root = tempfile.mkdtemp(prefix="barwise-")
-            if context is not None:
-                context.setCheckpointDir(root)
-    return root.rstrip("/")
+from barwise.sources.workspace import work_root
 
 
 def _with_year(spec: TableSpec, df: DataFrame) -> DataFrame:

@@ -29,10 +29,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.batches import by_size
 from barwise.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000  # pre-tokens that a worker keeps, about 150 MB
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -155,7 +156,7 @@ class ByteBpe:
     def merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of many pre-tokens, end to end, and how many each has."""
         lengths = np.array([len(piece) for piece in pieces])
-        owner = np.repeat(np.arange(len(pieces)), lengths)
+        owner = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)
         n = len(owner)
         token = np.append(self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], self.size)
         after, before = np.arange(1, n + 2), np.arange(-1, n)
@@ -260,7 +261,7 @@ def encode_texts(docs: DataFrame, rank_path: str, id_column: str = "doc_id", tex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(ranks.value)
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             ids = coder.encode(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
 
@@ -275,7 +276,7 @@ def decode_ids(encoded: DataFrame, rank_path: str, id_column: str = "doc_id") ->
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(ranks.value)
-        for batch in batches:
+        for batch in by_size(batches, "ids"):
             texts = [None if (x := ids.as_py()) is None else coder.decode(x) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["key", "ids", "decoded"])
 

@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.batches import by_size
 from barwise.llm.byte_bpe import SPLIT_PATTERN, parse_ranks, rank_file_of
 from barwise.sources.tables import read_table
 
@@ -55,7 +56,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(ranks.value), special_tokens={})
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             owners, starts, lengths, totals, ids = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 tokens = np.append(coder.encode_to_numpy(text.as_py(), disallowed_special=()), end_id).astype("<u4")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.batches import by_size
 from barwise.llm.labelled import held_out, labelled_sample
 from barwise.sources.tables import read_table
 
@@ -113,7 +114,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, bound: int = LABELLED_DOCUME
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = WordBuckets()
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             rows = [text_features(text.as_py(), buckets).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], ["label", "features"])
 
@@ -135,7 +136,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, id_column: str =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = WordBuckets()
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 x = np.stack([text_features(text.as_py(), buckets) for text in part.column("text")])

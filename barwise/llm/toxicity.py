@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.batches import by_size
 from barwise.llm.labelled import held_out, labelled_sample
 from barwise.sources.tables import read_table
 
@@ -122,7 +123,7 @@ def _weigh(rows: DataFrame, beginnings: dict[str, float], columns: str) -> DataF
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = WordClasses(beginnings)
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             found = [clause_weights(text.as_py(), classes) for text in batch.column("text")]
             whole, dense = np.array(found, float).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([*batch.drop_columns("text").columns, pa.array(whole), pa.array(dense)], [*batch.drop_columns("text").schema.names, "whole", "dense"])

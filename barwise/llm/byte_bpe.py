@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from heapq import heappop, heappush
 from itertools import count, islice
 
@@ -33,7 +35,7 @@ from barwise.llm.batches import by_size
 from barwise.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 600_000  # pre-tokens that a worker keeps, about 150 MB
+REMEMBERED = 400_000  # pre-tokens that a worker keeps, about 100 MB
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -98,16 +100,22 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)])
-        pairs = sorted(
-            (left * (self.size + 1) + right, rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
-        )
-        self.pair_keys, self.pair_ranks = np.array(pairs).T.copy()
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.forget()
 
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of tokens that make a third, as one sorted number each, and the rank of the third."""
+        keys, ranks = array("q"), array("q")
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    keys.append(left * (self.size + 1) + right)
+                    ranks.append(rank)
+        order = np.argsort(keys)
+        return np.array(keys)[order], np.array(ranks)[order]
+
     def forget(self) -> None:
         self.numbers: dict[str, int] = defaultdict(count().__next__)  # of pre-tokens, in order of appearance
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
@@ -149,9 +157,9 @@ class ByteBpe:
         return ids
 
     def _rank_of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left * (self.size + 1) + right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], -1)
+        keys, (known, ranks) = left * (self.size + 1) + right, self.pairs
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[at] == keys, ranks[at], -1)
 
     def merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of many pre-tokens, end to end, and how many each has."""

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.llm.batches import by_size
 from barwise.llm.labelled import held_out, labelled_sample
@@ -126,6 +127,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, bound: int = LABELLED_DOCUME
     return fit_machine(x, np.array(rows["label"].to_pylist()))
 
 
+def _scored(rows: DataFrame, model: FactorisationMachine) -> DataFrame:
+    """The columns of ``rows`` with ``score`` in place of ``text``."""
+    schema = T.StructType([*(f for f in rows.schema if f.name != "text"), T.StructField("score", T.DoubleType())])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets = WordBuckets()
+        for batch in by_size(batches, "text"):
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                x = np.stack([text_features(text.as_py(), buckets) for text in part.column("text")])
+                columns = [*part.drop_columns("text").columns, pa.array(model.score(x).astype(float))]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return rows.mapInArrow(score, schema)
+
+
 def score_quality(docs: DataFrame, model: FactorisationMachine, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id column and ``score`` (0 to 1, higher is better) of every document.
 
@@ -133,16 +150,13 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, id_column: str =
     columns are left out.
     """
     rows = docs.select(F.col(id_column).alias("key"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return _scored(rows, model).withColumnRenamed("key", id_column)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets = WordBuckets()
-        for batch in by_size(batches, "text"):
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                x = np.stack([text_features(text.as_py(), buckets) for text in part.column("text")])
-                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(model.score(x).astype(float))], ["key", "score"])
 
-    return rows.mapInArrow(score, f"key {rows.schema['key'].dataType.simpleString()}, score double").withColumnRenamed("key", id_column)
+def drop_poor(docs: DataFrame, model: FactorisationMachine, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The documents that score at least ``threshold``, with all their columns."""
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return _scored(rows, model).where(F.col("score") >= threshold).select("document.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -22,14 +22,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.llm.batches import by_size
 from barwise.llm.labelled import held_out, labelled_sample
 from barwise.sources.tables import read_table
 
 LABELLED_DOCUMENTS = 30_000  # at most about so many teach the model
-LEAST_CONTEXTS = 8  # different preceding words that a learned beginning was seen after in toxic documents
-LEAST_SHARE = 0.9  # of a beginning's contexts that are in toxic documents
+LEAST_SURPRISE = 30.0  # chance alone gives one beginning in ten million so uneven a share
+LEAST_SHARE = 0.5  # of a beginning's contexts that are in toxic documents
 SHORTEST = 4  # letters of a learned beginning
 THREAT_WEIGHT = 3.0
 
@@ -118,21 +119,24 @@ def clause_weights(text: str, classes: WordClasses) -> tuple[float, float]:
     return math.log1p(total), total / math.sqrt(len(words) + 10)
 
 
-def _weigh(rows: DataFrame, beginnings: dict[str, float], columns: str) -> DataFrame:
+def _weigh(rows: DataFrame, beginnings: dict[str, float]) -> DataFrame:
     """Adds ``whole`` and ``dense``, the clause weights of ``text``, to the other columns and drops the text."""
+    others = [f for f in rows.schema if f.name != "text"]
+    schema = T.StructType([*others, T.StructField("whole", T.DoubleType()), T.StructField("dense", T.DoubleType())])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = WordClasses(beginnings)
         for batch in by_size(batches, "text"):
             found = [clause_weights(text.as_py(), classes) for text in batch.column("text")]
             whole, dense = np.array(found, float).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns("text").columns, pa.array(whole), pa.array(dense)], [*batch.drop_columns("text").schema.names, "whole", "dense"])
+            columns = [*batch.drop_columns("text").columns, pa.array(whole), pa.array(dense)]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return rows.mapInArrow(weigh, f"{columns}, whole double, dense double")
+    return rows.mapInArrow(weigh, schema)
 
 
 def learn_beginnings(sample: DataFrame) -> dict[str, float]:
-    """Word beginnings that stand almost only in toxic documents, in many contexts.
+    """Word beginnings that stand mostly in toxic documents, with their log-odds.
 
     Contexts are the different words before it: a word inserted into text has
     many, while one from a passage that copies share has few.
@@ -145,16 +149,19 @@ def learn_beginnings(sample: DataFrame) -> dict[str, float]:
     lengths = F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(16)))
     parts = by_word.select("toxic", "clean", F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("part"))
     sums = parts.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    strong = sums.where((F.col("toxic") >= LEAST_CONTEXTS) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
-    found = {part: (t, c) for part, t, c in strong.collect()}
+    all_toxic, all_clean = by_word.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not all_toxic or not all_clean:
+        return {}
+    share = all_toxic / (all_toxic + all_clean)
+    seen = F.col("toxic") + F.col("clean")
+    # How far the counts are from the usual share of toxic contexts, as a likelihood ratio.
+    surprise = F.col("toxic") * F.log(F.col("toxic") / (share * seen))
+    surprise += F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / ((1 - share) * seen))).otherwise(0)
+    strong = sums.where((F.col("toxic") > LEAST_SHARE * seen) & (2 * surprise >= LEAST_SURPRISE)).withColumn("surprise", surprise)
     kept: dict[str, float] = {}
-    for part in sorted(found, key=len):
-        if any(part[:n] in found for n in range(SHORTEST, len(part))):
-            continue
-        # As long as the words that start like this agree, so that "path" doesn't stand for "pathetic".
-        t, c = found[part]
-        stem = max((p for p in found if p.startswith(part) and found[p][0] >= 0.98 * t), key=len)
-        kept[stem] = math.log((t + 1) / (c + 1))
+    for part, toxic, clean, _ in sorted(map(tuple, strong.collect()), key=lambda row: (-row[3], -len(row[0]), row[0])):
+        if not any(part.startswith(other) or other.startswith(part) for other in kept):
+            kept[part] = math.log((toxic + 0.5) / (clean + 0.5) * (1 - share) / share)
     return kept
 
 
@@ -176,10 +183,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: int = LABELLED_DOCUM
     """
     sample = labelled_sample(docs, labels, "toxic", bound)
     beginnings = learn_beginnings(sample)
-    rows = np.array(_weigh(sample, beginnings, "label int").collect(), float).reshape(-1, 3)
+    rows = np.array(_weigh(sample.select("label", "text"), beginnings).collect(), float).reshape(-1, 3)
     return ToxicityModel(beginnings, fit_curve(rows[:, 1:], rows[:, 0]) if len(rows) else (0.0, 0.0, 0.0))
 
 
+def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The columns of ``rows`` with ``score`` in place of ``text``."""
+    base, whole, dense = model.curve
+    margin = F.lit(base) + F.lit(whole) * F.col("whole") + F.lit(dense) * F.col("dense")
+    return _weigh(rows, model.beginnings).withColumn("score", 1 / (1 + F.exp(-margin))).drop("whole", "dense")
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id column and ``score`` (0 to 1) of every document.
 
@@ -187,10 +201,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     columns are left out.
     """
     rows = docs.select(F.col(id_column).alias("key"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    weighed = _weigh(rows, model.beginnings, f"key {rows.schema['key'].dataType.simpleString()}")
-    base, whole, dense = model.curve
-    margin = F.lit(base) + F.lit(whole) * F.col("whole") + F.lit(dense) * F.col("dense")
-    return weighed.select(F.col("key").alias(id_column), (1 / (1 + F.exp(-margin))).alias("score"))
+    return _scored(rows, model).withColumnRenamed("key", id_column)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_column: str = "text") -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return _scored(rows, model).where(F.col("score") < threshold).select("document.*")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from barwise.llm.batches import by_size
 from barwise.llm.labelled import held_out, labelled_sample
 from barwise.sources.tables import read_table
+from barwise.sources.workspace import stage
 
 LABELLED_DOCUMENTS = 30_000  # at most about so many teach the model
 LEAST_SURPRISE = 30.0  # chance alone gives one beginning in ten million so uneven a share
@@ -145,7 +146,7 @@ def learn_beginnings(sample: DataFrame) -> dict[str, float]:
     pairs = sample.select("label", F.explode(F.arrays_zip(F.slice(words, 2, 1 << 30).alias("word"), words.alias("before"))).alias("p"))
     pairs = pairs.select("label", "p.word", "p.before").where(F.length("word") >= SHORTEST).distinct()
     toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
-    by_word = pairs.groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean"))
+    by_word = stage(pairs.groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean")), "word-contexts")
     lengths = F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(16)))
     parts = by_word.select("toxic", "clean", F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("part"))
     sums = parts.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

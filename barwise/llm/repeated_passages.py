@@ -128,7 +128,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "raw"):
-            found = [stretches(raw.as_py(), length)[0] for raw in batch.column("raw")]
+            found = [_once_or_twice(stretches(raw.as_py(), length)[0]) for raw in batch.column("raw")]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.list_(pa.int64()))], ["row", "anchors"])
 
     all_anchors = stage(texts.mapInArrow(anchors, "row long, anchors array<long>"), "anchors").select("row", F.explode("anchors").alias("anchor"))
@@ -136,9 +136,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     wanted = all_anchors.join(twice, F.col("anchor") == F.col("of")).groupBy(F.col("row").alias("_row")).agg(F.collect_set("anchor").alias("anchors"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("content", pa.binary()), ("anchor", pa.int64()), ("left", pa.int32()), ("bytes", pa.binary()), ("row", pa.int64()), ("start", pa.int64()), ("windows", pa.int32())])
+        schema = pa.schema([("content", pa.binary()), ("anchor", pa.int64()), ("left", pa.int32()), ("bytes", pa.binary()), ("row", pa.int64()), ("start", pa.int64())])
+        seen: dict[bytes, int] = {}
         for batch in by_size(batches, "raw", 1 << 21):
-            found, seen = [], set()
+            found = []
             for row, raw, kept in zip(*(batch.column(name) for name in ("row", "raw", "anchors")), strict=True):
                 row, raw = row.as_py(), raw.as_py()
                 hashes, places, firsts, stops = stretches(raw, length)
@@ -146,29 +147,34 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 for anchor, place, first, stop in zip(*(x[at].tolist() for x in (hashes, places, firsts, stops)), strict=True):
                     piece = raw[first : stop + length - 1]
                     content = xxh3_128_digest((place - first).to_bytes(4, "little") + piece)
-                    found.append((content, anchor, place - first, None if content in seen else piece, row, first, stop - first))
-                    seen.add(content)
+                    seen[content] = copies = seen.get(content, 0) + 1
+                    found.append((content, anchor, place - first, piece if copies <= 2 else None, row, first))
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), schema)] if found else [pa.array([], f.type) for f in schema], schema=schema)
 
+    # Of equal stretches, each task passes on the bytes of two, which is enough to see that they repeat.
     cuts = texts.join(wanted, F.col("row") == F.col("_row")).select("row", "raw", "anchors")
-    cuts = stage(cuts.mapInArrow(cut, "content binary, anchor long, left int, bytes binary, row long, start long, windows int"), "stretches")
-    own = F.first("bytes", ignorenulls=True).alias("bytes")
-    strings = cuts.groupBy("content").agg(F.first("anchor").alias("anchor"), F.first("left").alias("left"), own, F.count("*").alias("n"))
+    cuts = stage(cuts.mapInArrow(cut, "content binary, anchor long, left int, bytes binary, row long, start long"), "stretches")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["content", "from", "to"]
         for group in _collections(batches):
-            pieces, often = group["bytes"].to_pylist(), group["n"].to_numpy() > 1
-            string, start, stop = repeated_windows(pieces, group["left"].to_numpy().astype(np.int64), length)
-            once = ~often[string]  # a stretch that occurs twice as a whole repeats throughout
-            whole = np.flatnonzero(often)
-            string, start = np.append(string[once], whole), np.append(start[once], np.zeros(len(whole), np.int64))
-            stop = np.append(stop[once], [len(pieces[i]) - length + 1 for i in whole]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([group["content"].combine_chunks().take(pa.array(string)), pa.array(start), pa.array(stop)], names)
-
+            string, start, stop = repeated_windows(group["bytes"].to_pylist(), group["left"].to_numpy().astype(np.int64), length)
+            contents = group["content"].to_pylist()
+            own = {content: i for i, content in enumerate(contents)}  # one of equal strings speaks for all
+            speaks = np.array([own[content] == i for i, content in enumerate(contents)])[string]
+            taken = group["content"].combine_chunks().take(pa.array(string[speaks]))
+            yield pa.RecordBatch.from_arrays([taken, pa.array(start[speaks]), pa.array(stop[speaks])], ["content", "from", "to"])
+
+    strings = cuts.where(F.col("bytes").isNotNull()).select("content", "anchor", "left", "bytes")
     ranges = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "content binary, from long, to long")
     places = cuts.select("content", "row", "start").join(ranges.withColumnRenamed("content", "_content"), F.col("content") == F.col("_content"))
-    return places.groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + length - 1).alias("stop"))).alias("spans"))
+    span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + length - 1).alias("stop"))
+    return places.groupBy("row").agg(F.collect_list(span).alias("spans"))
+
+
+def _once_or_twice(anchors: np.ndarray) -> np.ndarray:
+    """The different anchors of a text, twice if it has them more often than once."""
+    values, counts = np.unique(anchors, return_counts=True)
+    return np.repeat(values, np.minimum(counts, 2))
 
 
 def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -19,6 +19,7 @@ files that are read in sequence.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -136,7 +137,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     wanted = all_anchors.join(twice, F.col("anchor") == F.col("of")).groupBy(F.col("row").alias("_row")).agg(F.collect_set("anchor").alias("anchors"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("content", pa.binary()), ("anchor", pa.int64()), ("left", pa.int32()), ("bytes", pa.binary()), ("row", pa.int64()), ("start", pa.int64())])
+        schema = pa.schema([("content", pa.binary()), ("anchor", pa.int64()), ("left", pa.int32()), ("bytes", pa.binary()), ("copy", pa.int32()), ("row", pa.int64()), ("start", pa.int64())])
         seen: dict[bytes, int] = {}
         for batch in by_size(batches, "raw", 1 << 21):
             found = []
@@ -148,27 +149,35 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                     piece = raw[first : stop + length - 1]
                     content = xxh3_128_digest((place - first).to_bytes(4, "little") + piece)
                     seen[content] = copies = seen.get(content, 0) + 1
-                    found.append((content, anchor, place - first, piece if copies <= 2 else None, row, first))
+                    found.append((content, anchor, place - first, piece if copies == 1 else None, copies, row, first))
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), schema)] if found else [pa.array([], f.type) for f in schema], schema=schema)
 
-    # Of equal stretches, each task passes on the bytes of two, which is enough to see that they repeat.
+    # Of equal stretches, each task passes on the bytes of the first and a mark for the second, which tells that they repeat.
     cuts = texts.join(wanted, F.col("row") == F.col("_row")).select("row", "raw", "anchors")
-    cuts = stage(cuts.mapInArrow(cut, "content binary, anchor long, left int, bytes binary, row long, start long"), "stretches")
+    cuts = stage(cuts.mapInArrow(cut, "content binary, anchor long, left int, bytes binary, copy int, row long, start long"), "stretches")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _collections(batches):
-            string, start, stop = repeated_windows(group["bytes"].to_pylist(), group["left"].to_numpy().astype(np.int64), length)
-            contents = group["content"].to_pylist()
-            own = {content: i for i, content in enumerate(contents)}  # one of equal strings speaks for all
-            speaks = np.array([own[content] == i for i, content in enumerate(contents)])[string]
-            taken = group["content"].combine_chunks().take(pa.array(string[speaks]))
-            yield pa.RecordBatch.from_arrays([taken, pa.array(start[speaks]), pa.array(stop[speaks])], ["content", "from", "to"])
-
-    strings = cuts.where(F.col("bytes").isNotNull()).select("content", "anchor", "left", "bytes")
-    ranges = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "content binary, from long, to long")
-    places = cuts.select("content", "row", "start").join(ranges.withColumnRenamed("content", "_content"), F.col("content") == F.col("_content"))
-    span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + length - 1).alias("stop"))
-    return places.groupBy("row").agg(F.collect_list(span).alias("spans"))
+            contents, pieces = group["content"].to_pylist(), group["bytes"].to_pylist()
+            own = {content: i for i, (content, piece) in enumerate(zip(contents, pieces)) if piece is not None}
+            times, kept = Counter(contents), list(own.values())
+            strings = [pieces[i] for i in kept]
+            spans: list[list[dict[str, int]]] = [[] for _ in kept]
+            for i, start, stop in zip(*(x.tolist() for x in repeated_windows(strings, group["left"].to_numpy()[kept].astype(np.int64), length))):
+                spans[i].append({"from": start, "to": stop})
+            for i, content in enumerate(own):
+                if times[content] > 1:  # as a whole, so all its windows are repeated
+                    spans[i] = [{"from": 0, "to": len(strings[i]) - length + 1}]
+            found = [(content, x) for content, x in zip(own, spans) if x]
+            yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in found], pa.binary()), pa.array([x for _, x in found], windows)], ["content", "windows"])
+
+    windows = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
+    strings = cuts.where("copy <= 2").select("content", "anchor", "left", "bytes")
+    ranges = strings.repartition("anchor").sortWithinPartitions("anchor")
+    ranges = ranges.mapInArrow(sort, "content binary, windows array<struct<from: long, to: long>>").withColumnRenamed("content", "_content")
+    places = cuts.select("content", "row", "start").join(ranges, F.col("content") == F.col("_content"))
+    spans = F.transform("windows", lambda x: F.struct((F.col("start") + x["from"]).alias("start"), (F.col("start") + x["to"] + length - 1).alias("stop")))
+    return places.groupBy("row").agg(F.flatten(F.collect_list(spans)).alias("spans"))
 
 
 def _once_or_twice(anchors: np.ndarray) -> np.ndarray:

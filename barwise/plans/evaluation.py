@@ -34,10 +34,13 @@ def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.select_best_model(given(spark, tables_dir, "predictions_daily"), given(spark, tables_dir, "ohlcv_daily"))
 
 
-def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Experiment metrics per prediction run, appended to the run log table."""
+def run_log(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:
+    """Experiment metrics per prediction run, appended to the run log of ``store`` (a new one if none is given).
+
+    ``store.report_log("run_log")`` has the rows of all calls.
+    """
     rows = ev.run_log(given(spark, tables_dir, "predictions_daily"), given(spark, tables_dir, "ohlcv_daily"))
-    return Warehouse.scratch(spark, "run-log").write_report("run_log", rows)
+    return (store or Warehouse.scratch(spark, "run-log")).write_report("run_log", rows)
 
 
 def baseline_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from barwise.functions import MEASURES, PRICES, backfill_bounds, daily_bounds, truncate_volume, zero_if_missing
 from barwise.operators import universe as uni
 from barwise.operators.deliveries import in_date_window, pick_delivery
-from barwise.operators.dimension import bounded_broadcast
 from barwise.operators.merge import dedupe_by, insert_absent, max_id, ticker_date_code, upsert
 from barwise.operators.text_feed import text_feed_batch
 from barwise.plans.common import (
@@ -102,7 +101,7 @@ def merge_bars(wh: Warehouse, batch: DataFrame, mode: str) -> bool:
         merged = insert_absent(stored, rows, BAR_KEYS, OHLCV_DAILY, new_id)
     else:
         merged = upsert(stored, rows, BAR_KEYS, BAR_VALUES, OHLCV_DAILY, new_id)
-    wh.replace_years("ohlcv_daily", merged)
+    wh.replace_years("ohlcv_daily", merged, years)
     return True
 
 
@@ -135,7 +134,7 @@ def backfill(
     bars = wh.read("ohlcv_daily")
     targets = uni.tickers_to_backfill(universe, tickers, bars).where(F.col("ticker_id").isNotNull())
     first, last = backfill_bounds(as_of, years)
-    window = in_date_window(feed, first, last).join(bounded_broadcast(targets.select("symbol")), "symbol", "left_semi")
+    window = in_date_window(feed, first, last).join(targets.select("symbol"), "symbol", "left_semi")
     earliest = pick_delivery(window, latest=False).join(targets, "symbol", "inner")
     rows, held = quarantine_failed(as_stored_bars(earliest, source))
     batch = wh.materialize(rows, "backfill-batch")
@@ -173,7 +172,7 @@ def daily_upsert(
     first, last = daily_bounds(ds, lookback_days)
     if last_ds is not None:
         last = last_ds - _dt.timedelta(days=1)
-    window = in_date_window(feed, first, last).join(bounded_broadcast(universe.select("symbol")), "symbol", "left_semi")
+    window = in_date_window(feed, first, last).join(universe.select("symbol"), "symbol", "left_semi")
     latest = pick_delivery(window, latest=True).join(tickers.select("symbol", "ticker_id"), "symbol", "inner")
     rows, held = quarantine_failed(as_stored_bars(latest, source))
     batch = wh.materialize(rows, "daily-batch")
@@ -359,7 +358,7 @@ def load_total(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
     universe = uni.clean_universe(given(spark, tables_dir, "ticker_list"))
     keys = (
         in_date_window(given(spark, tables_dir, "bar_feed"), first, last)
-        .join(bounded_broadcast(universe.select("symbol")), "symbol", "left_semi")
+        .join(universe.select("symbol"), "symbol", "left_semi")
         .select("symbol", F.to_date("bar_date").alias("dt"))
         .distinct()
     )

@@ -20,10 +20,10 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwise.functions import MEASURES
 from barwise.operators.features import daily_returns as _daily_returns
 from barwise.operators.features import features_daily as _features_daily
 from barwise.operators.features import trainable_rows as _trainable_rows
-from barwise.operators.dimension import bounded_broadcast
 from barwise.operators.merge import max_id, ticker_date_code, upsert
 from barwise.plans.common import as_date, as_timestamp, given, midnight_utc, newest_stored_date, warehouse_from
 from barwise.plans.ingest import daily_upsert, default_ds
@@ -47,10 +47,9 @@ def upsert_training_rows(wh: Warehouse, rows: DataFrame, run_ts: Column, years:
         stored, rows, TRAIN_KEYS, TRAIN_VALUES, TRAINING_DATASET, new_id, defaults={"created_at": run_ts}
     )
     if years is None:
-        # The upsert never deletes, so every stored year is present in the output.
-        wh.replace("training_dataset", merged, keeps_partitions=True)
+        wh.replace("training_dataset", merged)
     else:
-        wh.replace_years("training_dataset", merged)
+        wh.replace_years("training_dataset", merged, years)
 
 
 def rebuild_training(wh: Warehouse, run_ts: Column) -> None:
@@ -58,74 +57,21 @@ def rebuild_training(wh: Warehouse, run_ts: Column) -> None:
     upsert_training_rows(wh, _trainable_rows(wh.read("ohlcv_daily")), run_ts)
 
 
-def affected_spans(
-    recent_bars: DataFrame, all_bars: DataFrame, changed: DataFrame, lookback_days: int
-) -> DataFrame:
-    """Per changed ticker: read_from (20 bars before its earliest change) and keep_from.
-
-    keep_from is the bar just before the earliest change: the first row whose
-    label or features can change. The 20 earlier bars are looked for in
-    ``recent_bars`` (bars from ``lookback_days`` before the earliest change)
-    first; only tickers with fewer bars there (new or sparse histories) are
-    looked up in ``all_bars``. Only (ticker_id, dt) columns take part.
-    """
-    first_change = bounded_broadcast(changed.groupBy("ticker_id").agg(F.min("dt").alias("first_change")))
-    back = Window.partitionBy("ticker_id").orderBy(F.col("dt").desc())
-
-    def last_20_before(bars: DataFrame) -> DataFrame:
-        return (
-            bars.select("ticker_id", "dt")
-            .join(first_change, "ticker_id", "inner")
-            .where(F.col("dt") < F.col("first_change"))
-            .withColumn("back", F.row_number().over(back))
-            .where(F.col("back") <= 20)
-            .groupBy("ticker_id")
-            .agg(F.min("dt").alias("read_from"), F.max("dt").alias("keep_from"), F.count(F.lit(1)).alias("found"))
-        )
-
-    complete = last_20_before(recent_bars).where(F.col("found") >= 20)
-    short = first_change.join(complete, "ticker_id", "left_anti").select("ticker_id")
-    rest = last_20_before(all_bars.join(bounded_broadcast(short), "ticker_id", "left_semi"))
-    bounds = complete.unionByName(rest)
-    return first_change.join(bounds, "ticker_id", "left").select(
-        "ticker_id",
-        F.coalesce("read_from", "first_change").alias("read_from"),
-        F.coalesce("keep_from", "first_change").alias("keep_from"),
-    )
+def changed_tickers(before: DataFrame, batch: DataFrame) -> DataFrame:
+    """``ticker_id`` of the tickers for which a batch adds a bar or alters a measure of a stored one."""
+    stored = before.select("ticker_id", "dt", F.struct(*MEASURES).alias("_stored"))
+    found = batch.join(stored, ["ticker_id", "dt"], "left")
+    return found.where(~F.struct(*MEASURES).eqNullSafe(F.col("_stored"))).select("ticker_id").distinct()
 
 
-def refresh_training(wh: Warehouse, changed: DataFrame, run_ts: Column, lookback_days: int = 120) -> DataFrame:
-    """Rebuild only the training rows that changed bars can affect; returns those rows.
+def refresh_training(wh: Warehouse, tickers: DataFrame, run_ts: Column) -> DataFrame:
+    """Rebuild all training rows of the given tickers (``ticker_id``) and upsert them; returns those rows.
 
-    Bars are read from the year of the lowest needed date on (partition
-    pruning), and training partitions are rewritten only for the years of
-    the rebuilt rows.
+    The stored rows may be older than the bars in any year, so a ticker's whole
+    history is rebuilt. Rows of other tickers stay as stored.
     """
-    floor = changed.agg(F.min("dt")).first()[0]
-    if floor is None:
-        return changed.sparkSession.createDataFrame([], TRAINING_DATASET).drop("id", "created_at")
-    search_from = floor - _dt.timedelta(days=lookback_days)
-    spans = affected_spans(
-        wh.read("ohlcv_daily", from_year=search_from.year).where(F.col("dt") >= F.lit(search_from)),
-        wh.read("ohlcv_daily"),
-        changed,
-        lookback_days,
-    )
-    spans = wh.materialize(spans, "refresh-spans")
-    lowest = spans.agg(F.min("read_from")).first()[0]
-    needed = (
-        wh.read("ohlcv_daily", from_year=lowest.year)
-        .join(bounded_broadcast(spans), "ticker_id", "inner")
-        .where(F.col("dt") >= F.col("read_from"))
-        .drop("read_from", "keep_from")
-    )
-    rows = (
-        _trainable_rows(needed)
-        .join(bounded_broadcast(spans.select("ticker_id", "keep_from")), "ticker_id", "inner")
-        .where(F.col("asof_date") >= F.col("keep_from"))
-        .drop("keep_from")
-    )
-    rows = wh.materialize(rows, "training-refresh")
+    bars = wh.read("ohlcv_daily").join(tickers.select("ticker_id").distinct(), "ticker_id", "left_semi")
+    rows = wh.materialize(_trainable_rows(bars), "training-refresh")
     years = [r[0] for r in rows.select(F.year("asof_date")).distinct().collect()]
     if years:
         upsert_training_rows(wh, rows, run_ts, years=years)
@@ -185,18 +131,18 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, ds=None, run_ts=None,
 
 
 def incremental_training_refresh(spark: SparkSession, tables_dir: str, ds=None, run_ts=None, source: str = "yfinance") -> DataFrame:
-    """Daily upsert for ``ds``, then a rebuild of only the training rows its bars can affect."""
+    """Daily upsert for ``ds``, then a rebuild of the training rows of every ticker with a changed bar."""
     ds = as_date(ds) if ds is not None else default_ds(spark, tables_dir)
     ts = as_timestamp(run_ts) if run_ts is not None else midnight_utc(ds)
     wh = warehouse_from(spark, tables_dir, _TRAIN_TABLES, "incremental")
+    before = wh.read("ohlcv_daily")  # stays readable after the upsert
     result = daily_upsert(wh, given(spark, tables_dir, "ticker_list"), given(spark, tables_dir, "bar_feed"), ds, source)
     if result.wrote:
-        refresh_training(wh, result.batch.select("ticker_id", "dt"), ts)
+        refresh_training(wh, changed_tickers(before, result.batch), ts)
     return wh.read("training_dataset").drop("id")
 
 
 __all__ = [
-    "affected_spans",
     "build_training_dataset",
     "daily_returns",
     "features_daily",

@@ -1,37 +1,34 @@
 """A folder of stored tables that jobs read and rewrite.
 
-Each stored table is a Parquet folder. Fact tables are split by the calendar
-year of their date column and sorted by ticker and date inside the files, so a
-daily load rewrites one year and date filters prune the rest.
-
-Parquet has no transactions. A partial update publishes with
-``partitionOverwriteMode=dynamic``: Spark writes the new files aside and swaps
-only the partitions present at job commit, so the plan may read the
-partitions it replaces. A plain overwrite deletes the old files before the
-write starts, so a rewrite that reads the table (and may empty a partition,
-as deletes do) first materialises its rows in a staging folder under
-``_staging``. Staging folders are kept; a failed publish can be redone from them.
-This assumes one writer per table; concurrent writers need a table format
-with atomic commits.
+Fact tables are kept by the calendar year of their date column, so a daily load
+rewrites one year. Every write goes to a new folder, and a small numbered record
+then names the folder that holds each year. The record is renamed into place
+once all files are complete: a write that is cut short changes nothing, and a
+plan may read the table that it is about to replace. Folders that no record
+names any more stay until an operator of the store removes them. One writer per
+table is assumed; a second one that commits in between is noticed.
 
 A warehouse may be layered over a read-only folder of given table files
-(``base``): a table that was never written is read from there, and its first
-write moves it into the warehouse layout in full.
+(``base``): years that were never written are read from there.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barwise.schemas import STORED, TableSpec, conform
 from barwise.sources.workspace import work_root
 
 
+WHOLE = "all"  # stands for the year of tables that aren't kept by year
+
+
 def _with_year(spec: TableSpec, df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year(spec.year_of))
 
@@ -66,129 +63,118 @@ class Warehouse:
         except AnalysisException:
             return None
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    # ---- versions ---------------------------------------------------------
 
-    def _file_schema(self, spec: TableSpec) -> T.StructType:
-        if spec.year_of is None:
-            return spec.schema
-        return T.StructType(spec.schema.fields + [T.StructField("year", T.IntegerType())])
+    def _files(self, *parts: str):
+        """The file system of the warehouse and a path in it."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path("/".join((self.root, *parts)))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _names(self, *parts: str) -> list[str]:
+        files, path = self._files(*parts)
+        return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
 
-    def owns(self, name: str) -> bool:
-        """True when the table has been written into this warehouse's own folder."""
-        spec = STORED[name]
+    def _current(self, name: str) -> dict | None:
+        """The newest record of a table: its number, its folder by year and whether other years are still the given ones."""
+        numbers = [int(n.removesuffix(".json")) for n in self._names(name, "versions") if n.endswith(".json")]
+        if not numbers:
+            return None
+        files, path = self._files(name, "versions", f"{max(numbers)}.json")
+        stream = files.open(path)
         try:
-            self.spark.read.schema(self._file_schema(spec)).parquet(self.path(name))
-        except AnalysisException:
-            return False
-        return True
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def _record(self, name: str, before: dict | None, folders: dict[str, str | None], given: bool) -> None:
+        """Makes written folders the table's current ones, all at once, by renaming a finished record into place."""
+        number = before["number"] + 1 if before else 1
+        files, draft = self._files(name, "versions", f"draft-{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
+        stream.write(json.dumps({"number": number, "folders": folders, "given": given}).encode())
+        stream.close()
+        if not files.rename(draft, self._files(name, "versions", f"{number}.json")[1]):
+            raise RuntimeError(f"another writer has changed {name} meanwhile")
 
     def exists(self, name: str) -> bool:
-        return self.owns(name) or self._read_base(name) is not None
+        return self._current(name) is not None or self._read_base(name) is not None
 
     def read(self, name: str, years: list[int] | None = None, from_year: int | None = None) -> DataFrame:
         """The table's rows in its declared columns.
 
-        ``years`` (a list) or ``from_year`` (that year and later) prune year
-        partitions, so only their files are listed and read.
+        ``years`` (a list) or ``from_year`` (that year and later) leave out the
+        folders of other years.
         """
-        spec = STORED[name]
-        if self.owns(name):
-            df = self.spark.read.schema(self._file_schema(spec)).parquet(self.path(name))
-            year = F.col("year")
-        else:
-            df = self._read_base(name)
-            if df is None:
+        spec, current = STORED[name], self._current(name)
+        folders = current["folders"] if current else {}
+
+        def wanted(year: str) -> bool:
+            return year == WHOLE or (years is None or int(year) in years) and (from_year is None or int(year) >= from_year)
+
+        paths = [f"{self.root}/{name}/{folder}" for year, folder in folders.items() if folder and wanted(year)]
+        parts = [self.spark.read.schema(spec.schema).parquet(*paths)] if paths else []
+        if not current or current["given"]:
+            base = self._read_base(name)
+            if base is None:
                 raise FileNotFoundError(f"table {name} is neither stored nor given")
-            year = F.year(spec.year_of) if spec.year_of else None
-        if spec.year_of is not None:
-            if years is not None:
-                df = df.where(year.isin(list(years)))
-            if from_year is not None:
-                df = df.where(year >= F.lit(from_year))
-        return conform(df, spec.schema)
+            if spec.year_of is not None:
+                year = F.year(spec.year_of)
+                if years is not None:
+                    base = base.where(year.isin(list(years)))
+                if from_year is not None:
+                    base = base.where(year >= F.lit(from_year))
+                if folders:
+                    base = base.where(~year.isin([int(y) for y in folders]))
+            parts.append(conform(base, spec.schema))
+        if not parts:
+            return self.spark.createDataFrame([], spec.schema)
+        return conform(reduce(DataFrame.unionByName, parts), spec.schema)
 
     # ---- writes -----------------------------------------------------------
 
     def materialize(self, df: DataFrame, label: str) -> DataFrame:
-        """Write ``df`` once to the warehouse's staging area and read it back.
+        """Write ``df`` once beside the tables and read it back.
 
         Cuts the lineage of a batch that several later steps read, so the source
         scan is not repeated and a lost executor does not replay it.
         """
-        return self._stage(label, df)
-
-    def _stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` apart from the table, cutting its lineage."""
-        stage = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").parquet(stage)
-        return self.spark.read.schema(df.schema).parquet(stage)
-
-    def _writer(self, spec: TableSpec, df: DataFrame):
+        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _write(self, spec: TableSpec, df: DataFrame) -> dict[str, str | None]:
+        """Write rows to a new folder; returns the folder of each year in them."""
+        folder, df = f"data-{uuid.uuid4().hex}", conform(df, spec.schema)
+        path = f"{self.root}/{spec.name}/{folder}"
         if spec.year_of is None:
-            return df.sortWithinPartitions(*spec.keys).write
-        # Range partitioning on (year, keys) keeps every file inside one year
-        # and sorted by ticker and date, with ticker ranges that do not overlap.
-        laid_out = _with_year(spec, df).repartitionByRange("year", *spec.keys).sortWithinPartitions(
-            "year", *spec.keys
-        )
-        return laid_out.write.partitionBy("year")
+            df.sortWithinPartitions(*spec.keys).write.parquet(path)
+            return {WHOLE: folder}
+        _with_year(spec, df).sortWithinPartitions("year", *spec.keys).write.partitionBy("year").parquet(path)
+        years = [n.removeprefix("year=") for n in self._names(spec.name, folder) if n.startswith("year=")]
+        return {year: f"{folder}/year={year}" for year in years}
 
     def create(self, name: str, df: DataFrame | None = None) -> bool:
         """Create a table when absent (empty unless ``df`` is given); True when created."""
-        spec = STORED[name]
         if self.exists(name):
             return False
-        src = df if df is not None else self.spark.createDataFrame([], spec.schema)
-        self._writer(spec, conform(src, spec.schema)).mode("overwrite").parquet(self.path(name))
+        self.replace(name, df if df is not None else self.spark.createDataFrame([], STORED[name].schema))
         return True
 
-    def replace(self, name: str, df: DataFrame, keeps_partitions: bool = False) -> None:
-        """Rewrite the whole table with ``df``, which may read the table itself.
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Rewrite the whole table with ``df``, which may read the table itself."""
+        self._record(name, self._current(name), self._write(STORED[name], df), given=False)
 
-        A table not yet written here is written directly (its rows come from the
-        given files). With ``keeps_partitions`` (``df`` holds rows for every
-        year the table has, as a merge that never deletes does) a partitioned
-        table is replaced by dynamic partition overwrite, which reads the old
-        files until the job commits. Otherwise the rows are staged first, as an
-        overwrite deletes the old files before the write starts.
-        """
-        spec = STORED[name]
-        df = conform(df, spec.schema)
-        if not self.owns(name):
-            self._writer(spec, df).mode("overwrite").parquet(self.path(name))
-        elif keeps_partitions and spec.year_of is not None:
-            self._overwrite_present_years(spec, df)
-        else:
-            staged = self._stage(name, df)
-            self._writer(spec, staged).mode("overwrite").parquet(self.path(name))
-
-    def _overwrite_present_years(self, spec: TableSpec, df: DataFrame) -> None:
-        (
-            self._writer(spec, df)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(spec.name))
-        )
-
-    def replace_years(self, name: str, df: DataFrame) -> None:
-        """Replace only the year partitions present in ``df``, which holds their full content.
-
-        Dynamic partition overwrite writes the new files aside and swaps the
-        partitions at commit, so ``df`` may read the partitions it replaces.
+    def replace_years(self, name: str, df: DataFrame, years: list[int] | None = None) -> None:
+        """Replace the given years, or those present in ``df``, which holds their full content and may read them.
+
+        No other year is read or written, also when the table is still the given one.
         """
-        spec = STORED[name]
+        spec, before = STORED[name], self._current(name)
         if spec.year_of is None:
             self.replace(name, df)
             return
-        df = conform(df, spec.schema)
-        if not self.owns(name):
-            # First write of a table read from the given files: write it whole.
-            touched = [r[0] for r in df.select(F.year(spec.year_of)).distinct().collect()]
-            rest = self.read(name).where(~F.year(spec.year_of).isin(touched))
-            self.replace(name, rest.unionByName(df))
-            return
-        self._overwrite_present_years(spec, df)
+        folders = (before["folders"] if before else {}) | {str(year): None for year in years or ()} | self._write(spec, df)
+        self._record(name, before, folders, given=before["given"] if before else self._base_path(name) is not None)
 
     def import_tables(self, tables_dir: str, names: list[str]) -> None:
         """Load given table files into the warehouse layout, skipping tables that exist."""
@@ -200,15 +186,13 @@ class Warehouse:
     def write_report(self, name: str, df: DataFrame, run_id: str | None = None) -> DataFrame:
         """Write one run's report (load report, run log...) and return it read back.
 
-        Each run lands in its own ``run_id=`` partition of ``_reports/<name>``, so
-        the folder is an append-only log of all runs and a rerun of the same
-        run id replaces only its own rows.
+        Each run lands in its own folder of ``_reports/<name>``, so the folder is
+        a log of all runs, and a rerun of the same run id replaces only its own rows.
         """
-        run_id = run_id or uuid.uuid4().hex
-        path = f"{self.root}/_reports/{name}/run_id={run_id}"
+        path = f"{self.root}/_reports/{name}/logged_run={run_id or uuid.uuid4().hex}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def report_log(self, name: str) -> DataFrame:
-        """Every run's rows of a report, with their run_id."""
+        """Every run's rows of a report, with the run's id as ``logged_run``."""
         return self.spark.read.parquet(f"{self.root}/_reports/{name}")

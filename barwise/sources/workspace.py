@@ -41,3 +41,9 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = f"{work_root(spark)}/staged/{label}-{uuid.uuid4().hex[:12]}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system that the session can reach."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)

@@ -1,9 +1,9 @@
 """Keeping the training table consistent with a streamed bar table.
 
-Before the stream starts the training table is rebuilt once from the stored
-bars, so it agrees with them; after every micro-batch only the rows that the
-batch's changed bars can affect are rebuilt (``plans.training.refresh_training``).
-The final table therefore equals one full rebuild over the final bars.
+A stream with a new checkpoint first rebuilds the training table from the stored
+bars, so that it agrees with them. After every micro-batch only the rows of the
+tickers in it are rebuilt (``plans.training.refresh_training``), also after a
+restart. The final table therefore equals one full rebuild over the final bars.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwise.plans.common import as_timestamp, given, midnight_utc, newest_delivered_date, warehouse_from
 from barwise.plans.training import rebuild_training, refresh_training
 from barwise.sources import Warehouse
+from barwise.sources.workspace import folder_exists
 from barwise.streaming.bars import upsert_bar_stream
 from barwise.streaming.common import feed_glob
 
@@ -23,7 +24,8 @@ def training_refresh_stream(
     wh: Warehouse, ticker_list: DataFrame, source_path: str, checkpoint: str, run_ts, max_files: int | None = None
 ) -> None:
     """Stream bars into the bar table and keep the training table up to date after each batch."""
-    rebuild_training(wh, run_ts)
+    if not folder_exists(wh.spark, checkpoint):
+        rebuild_training(wh, run_ts)
     upsert_bar_stream(
         wh, ticker_list, source_path, checkpoint, max_files=max_files,
         after_batch=lambda w, changed: refresh_training(w, changed, run_ts),

@@ -1,13 +1,12 @@
 """Jobs on a warehouse: reruns change nothing, only touched partitions are rewritten."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import universe as uni
-from barwise.plans import ingest, maintenance, training
+from barwise.plans import evaluation, ingest, maintenance, training
 from barwise.plans.common import given, midnight_utc, warehouse_from
 from barwise.sources import Warehouse
 
@@ -46,18 +45,34 @@ def test_daily_upsert_twice_changes_nothing_and_keeps_ids(spark, small_dir, wh):
     assert len(set(after.values())) == len(after)
 
 
-def test_daily_upsert_rewrites_only_the_touched_year(spark, small_dir, wh):
-    # The first write moves the table into the warehouse layout.
-    ingest.daily_upsert(wh, given(spark, small_dir, "ticker_list"), given(spark, small_dir, "bar_feed"), dt.date(2025, 10, 30))
-    root = wh.path("ohlcv_daily")[len("file:"):] if wh.path("ohlcv_daily").startswith("file:") else wh.path("ohlcv_daily")
-    if not os.path.isdir(root):
-        pytest.skip("warehouse is not on a local file system")
-    stamp = {d: os.listdir(os.path.join(root, d)) for d in os.listdir(root) if d.startswith("year=")}
-    ds = dt.date(2025, 10, 31)
-    ingest.daily_upsert(wh, given(spark, small_dir, "ticker_list"), given(spark, small_dir, "bar_feed"), ds)
-    after = {d: os.listdir(os.path.join(root, d)) for d in os.listdir(root) if d.startswith("year=")}
-    changed = {d for d in after if after[d] != stamp.get(d)}
-    assert changed == {"year=2025"}
+def test_daily_upsert_writes_only_the_touched_year(spark, small_dir, wh):
+    ingest.daily_upsert(wh, given(spark, small_dir, "ticker_list"), given(spark, small_dir, "bar_feed"), dt.date(2025, 10, 31))
+    files = wh.read("ohlcv_daily").inputFiles()
+    assert {f.split("year=")[1][:4] for f in files if wh.root in f} == {"2025"}
+    assert any(small_dir in f for f in files)
+
+
+def test_a_write_that_was_cut_short_changes_nothing(spark, small_dir, wh, monkeypatch):
+    before = snapshot(wh, "ohlcv_daily")
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    load = lambda: ingest.daily_upsert(wh, given(spark, small_dir, "ticker_list"), given(spark, small_dir, "bar_feed"), dt.date(2025, 11, 4))
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "_record", stop)
+        with pytest.raises(KeyboardInterrupt):
+            load()
+    assert snapshot(wh, "ohlcv_daily") == before
+    load()
+    assert len(snapshot(wh, "ohlcv_daily")) > len(before)
+
+
+def test_run_log_keeps_the_rows_of_every_call(spark, small_dir):
+    store = Warehouse.scratch(spark, "log-test")
+    rows = [evaluation.run_log(spark, small_dir, store).collect() for _ in range(2)]
+    log = store.report_log("run_log").collect()
+    assert len(log) == 2 * len(rows[0]) and {r["run_id"] for r in log} == {r["run_id"] for r in rows[0]}
 
 
 def test_empty_batch_writes_nothing(spark, small_dir, wh):
@@ -88,7 +103,7 @@ def test_incremental_refresh_touches_only_changed_tickers(spark, small_dir, wh):
     before = {(r["ticker_id"], r["asof_date"]): tuple(r) for r in wh.read("training_dataset").collect()}
     result = ingest.daily_upsert(wh, given(spark, small_dir, "ticker_list"), given(spark, small_dir, "bar_feed"), ds)
     changed = {r["ticker_id"] for r in result.batch.collect()}
-    rows = training.refresh_training(wh, result.batch.select("ticker_id", "dt"), midnight_utc(ds))
+    rows = training.refresh_training(wh, result.batch.select("ticker_id"), midnight_utc(ds))
     assert {r["ticker_id"] for r in rows.collect()} <= changed
     after = {(r["ticker_id"], r["asof_date"]): tuple(r) for r in wh.read("training_dataset").collect()}
     for key, row in before.items():
@@ -122,14 +137,3 @@ def test_create_tables_keeps_existing_rows(spark, small_dir):
     n = seeded.read("tickers").count()
     maintenance.create_missing_tables(seeded)
     assert seeded.read("tickers").count() == n and seeded.read("ohlcv_daily").count() == 0
-
-
-def test_refresh_search_window_does_not_change_the_rows(spark, small_dir):
-    ds = dt.date(2025, 10, 31)
-    results = []
-    for lookback in (1, 100_000):
-        w = warehouse_from(spark, small_dir, ["tickers", "ohlcv_daily", "training_dataset"], f"refresh-{lookback}")
-        batch = ingest.daily_upsert(w, given(spark, small_dir, "ticker_list"), given(spark, small_dir, "bar_feed"), ds).batch
-        rows = training.refresh_training(w, batch.select("ticker_id", "dt"), midnight_utc(ds), lookback_days=lookback)
-        results.append(sorted(map(tuple, rows.collect())))
-    assert results[0] == results[1] and results[0]

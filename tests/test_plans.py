@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barwise.operators import universe as uni
 from barwise.operators.deliveries import in_date_window, pick_delivery
-from barwise.operators.dimension import bounded_broadcast
 from barwise.sources import read_table
 from tests.helpers import physical_plan
 
@@ -28,9 +27,10 @@ def skewed_feed(spark, tmp_path):
 
 def test_the_feed_is_reduced_before_any_shuffle_and_dimensions_are_broadcast(spark, tmp_path):
     feed = skewed_feed(spark, tmp_path)
-    universe = uni.clean_universe(spark.createDataFrame([(1, "HOT"), (2, "S1")], "position bigint, symbol string"))
+    spark.createDataFrame([(1, "HOT"), (2, "S1")], "position bigint, symbol string").write.parquet(str(tmp_path / "list"))
+    universe = uni.clean_universe(spark.read.parquet(str(tmp_path / "list")))
     window = in_date_window(feed, dt.date(2025, 1, 1), dt.date(2025, 1, 28))
-    plan = physical_plan(pick_delivery(window.join(bounded_broadcast(universe.select("symbol")), "symbol", "left_semi")))
+    plan = physical_plan(pick_delivery(window.join(universe.select("symbol"), "symbol", "left_semi")))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     # The feed is never exchanged on symbol alone: the only such exchange is the
     # small universe's own distinct, and the feed's exchange on (symbol, dt)
@@ -59,5 +59,5 @@ def test_warehouse_reads_prune_year_partitions(spark, small_dir):
 
     wh = warehouse_from(spark, small_dir, ["ohlcv_daily"], "prune-test")
     wh.replace("ohlcv_daily", wh.read("ohlcv_daily"))
-    plan = physical_plan(wh.read("ohlcv_daily", years=[2025]), "formatted")
-    assert re.search(r"PartitionFilters: \[.*year", plan)
+    files = wh.read("ohlcv_daily", years=[2025]).inputFiles()
+    assert files and all("year=2025" in f for f in files)

@@ -35,7 +35,9 @@ VENDOR_COLUMNS = {
 
 
 def flatten_two_level_columns(df: DataFrame) -> DataFrame:
-    """Replace every struct column by its first field, under the parent's name.
+    """Replace every struct or map column by its first field, under the parent's name.
+
+    A struct fits a frame of one symbol; maps hold any number of symbols in one frame.
 
     Columns are addressed by position, so repeated names survive for the next step.
     """
@@ -44,6 +46,8 @@ def flatten_two_level_columns(df: DataFrame) -> DataFrame:
     for pos, f in zip(positional, df.schema.fields):
         if isinstance(f.dataType, T.StructType) and f.dataType.fields:
             cols.append(F.col(pos).getField(f.dataType.fields[0].name).alias(f.name))
+        elif isinstance(f.dataType, T.MapType):
+            cols.append(F.get(F.map_values(pos), F.lit(0)).alias(f.name))
         else:
             cols.append(F.col(pos).alias(f.name))
     return df.toDF(*positional).select(cols)

@@ -82,6 +82,18 @@ def quarantine_failed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(held, "symbol", "left_anti").drop("failed"), held
 
 
+def storable_bars(wh: Warehouse, rows: DataFrame, label: str) -> DataFrame:
+    """Converted rows without the bars whose volume can't be stored, which are recorded as ``unstorable_bars``.
+
+    Only those bars are held back; the symbol's others load.
+    """
+    staged = wh.materialize(rows, label)
+    failed = staged.where("failed").select("symbol", "ticker_id", "dt")
+    if not failed.isEmpty():
+        wh.write_report("unstorable_bars", failed)
+    return staged.where("not failed").drop("failed")
+
+
 def merge_bars(wh: Warehouse, batch: DataFrame, mode: str) -> bool:
     """Merge a keyed batch of bars into the stored table, rewriting only touched years.
 
@@ -145,8 +157,10 @@ def backfill(
         "backfill_report",
         flagged.withColumn("status", F.when(F.col("failed"), F.lit("failed")).otherwise(F.col("status"))).drop("failed"),
     )
+    attempted = batch.count()
+    wh.write_report("backfill_totals", wh.spark.createDataFrame([(as_of, attempted)], "as_of date, rows_attempted bigint"))
     wrote = merge_bars(wh, batch, mode="insert")
-    return LoadResult(batch, report, batch.count(), wrote)
+    return LoadResult(batch, report, attempted, wrote)
 
 
 def daily_upsert(
@@ -185,7 +199,12 @@ def daily_upsert(
         "symbol", F.lit("quarantined").alias("status"), F.lit(0).cast("bigint").alias("rows"),
         F.array().cast("array<date>").alias("dates"),
     )
-    report = wh.write_report("daily_report", loaded.unionByName(quarantined).withColumn("ds", F.lit(ds)))
+    delivered = loaded.unionByName(quarantined)
+    empty = universe.join(delivered, "symbol", "left_anti").select(
+        "symbol", F.lit("empty").alias("status"), F.lit(0).cast("bigint").alias("rows"),
+        F.array().cast("array<date>").alias("dates"),
+    )
+    report = wh.write_report("daily_report", delivered.unionByName(empty).withColumn("ds", F.lit(ds)))
     attempted = batch.count()
     wh.write_report(
         "daily_totals",
@@ -318,15 +337,18 @@ def register_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _feed_bars(spark: SparkSession, tables_dir: str, source: str, keep: str) -> tuple[Warehouse, DataFrame]:
     wh = warehouse_from(spark, tables_dir, _INGEST_TABLES, f"feed-{keep}")
     tickers = wh.read("tickers")
-    picked = pick_delivery(given(spark, tables_dir, "bar_feed"), latest=(keep == "last")).join(
-        tickers.select("symbol", "ticker_id"), "symbol", "inner"
-    )
-    rows, _ = quarantine_failed(as_stored_bars(picked, source))
-    return wh, wh.materialize(rows, "feed-batch")
+    feed = given(spark, tables_dir, "bar_feed")
+    attempted = feed.join(tickers.select("symbol"), "symbol", "left_semi").agg(F.count("*").alias("rows_attempted"))
+    wh.write_report("feed_totals", attempted)
+    picked = pick_delivery(feed, latest=(keep == "last")).join(tickers.select("symbol", "ticker_id"), "symbol", "inner")
+    return wh, storable_bars(wh, as_stored_bars(picked, source), "feed-batch")
 
 
 def insert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Insert the earliest delivery of every unstored key of registered symbols; returns the bars."""
+    """Insert the earliest delivery of every unstored key of registered symbols; returns the bars.
+
+    The rows attempted, repeats included, are written as the report ``feed_totals``.
+    """
     wh, batch = _feed_bars(spark, tables_dir, "yfinance", keep="first")
     merge_bars(wh, batch, mode="insert")
     return wh.read("ohlcv_daily").drop("id")

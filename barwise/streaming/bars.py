@@ -16,21 +16,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions import MEASURES, wall_date, zero_if_missing
+from barwise.functions import MEASURES, truncate_volume, wall_date, zero_if_missing
 from barwise.operators import universe as uni
-from barwise.plans.ingest import as_stored_bars, bars_with_symbols, merge_bars, quarantine_failed, register_universe
+from barwise.plans.ingest import as_stored_bars, bars_with_symbols, merge_bars, register_universe
 from barwise.sources import Warehouse
 from barwise.streaming.common import bar_feed_stream, feed_glob, run_to_completion, upsert_keyed_folder
 
 
 def latest_per_bar(feed: DataFrame) -> DataFrame:
-    """Streaming: per (symbol, dt), the measures of the latest fetched_at delivery."""
-    latest = F.max_by(F.struct(*[F.col(m) for m in MEASURES], F.col("fetched_at")), F.col("fetched_at"))
+    """Streaming: per (symbol, dt), the measures of the latest delivery that can be stored.
+
+    ``unstorable`` counts those that can't, for an infinite or too large volume.
+    Leaving them out here makes the result independent of how batches are cut.
+    """
+    storable = truncate_volume("volume").isNotNull()
+    latest = F.max_by(F.struct(*[F.col(m) for m in MEASURES], F.col("fetched_at")), F.when(storable, F.col("fetched_at")))
     return (
         feed.select("symbol", wall_date("bar_date").alias("dt"), *MEASURES, "fetched_at")
         .groupBy("symbol", "dt")
-        .agg(latest.alias("m"))
-        .select("symbol", "dt", *[F.col(f"m.{c}").alias(c) for c in MEASURES], F.col("m.fetched_at").alias("fetched_at"))
+        .agg(latest.alias("m"), F.count_if(~storable).alias("unstorable"))
+        .select("symbol", "dt", *[F.col(f"m.{c}").alias(c) for c in MEASURES], F.col("m.fetched_at").alias("fetched_at"), "unstorable")
     )
 
 
@@ -59,10 +64,13 @@ def upsert_bar_stream(
     stream = latest_per_bar(bar_feed_stream(spark, source_path, max_files))
 
     def apply(updates: DataFrame, epoch_id: int) -> None:
+        fresh = wh.materialize(updates.join(members, "symbol", "left_semi"), f"stream-updates-{epoch_id}")
+        unstorable = fresh.where("unstorable > 0").select("symbol", "dt", "unstorable")
+        if not unstorable.isEmpty():
+            wh.write_report("unstorable_deliveries", unstorable, run_id=f"batch-{epoch_id}")
         tickers = wh.read("tickers").select("symbol", "ticker_id")
-        keyed = updates.join(members, "symbol", "left_semi").join(tickers, "symbol", "inner")
-        rows, _ = quarantine_failed(as_stored_bars(keyed, source))
-        batch = wh.materialize(rows, f"stream-batch-{epoch_id}")
+        keyed = fresh.where(F.col("fetched_at").isNotNull()).join(tickers, "symbol", "inner")
+        batch = wh.materialize(as_stored_bars(keyed, source).drop("failed"), f"stream-batch-{epoch_id}")
         if merge_bars(wh, batch, mode="upsert") and after_batch is not None:
             after_batch(wh, batch.select("ticker_id", "dt"))
 

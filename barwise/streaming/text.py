@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.functions import MEASURES
+from barwise.functions import MEASURES, truncate_volume
 from barwise.operators import universe as uni
 from barwise.operators.text_feed import parse_text_lines
-from barwise.plans.ingest import as_stored_bars, bars_with_symbols, merge_bars, quarantine_failed
+from barwise.plans.ingest import as_stored_bars, bars_with_symbols, merge_bars
 from barwise.sources import Warehouse
 from barwise.streaming.common import feed_glob, run_to_completion, text_feed_stream
 
@@ -42,6 +42,7 @@ def text_upsert_stream(
     """
     spark = wh.spark
     parsed = parse_text_lines(text_feed_stream(spark, source_path, max_files)).where(F.col("reason").isNull())
+    parsed = parsed.where(truncate_volume("volume_value").isNotNull())  # a number, but too large to store
     latest = F.max_by(F.struct(*[F.col(f"{m}_value").alias(m) for m in MEASURES]), F.col("received_at"))
     stream = (
         parsed.groupBy("symbol", "dt")
@@ -60,7 +61,7 @@ def text_upsert_stream(
         if not uni.assign_ticker_ids(universe, tickers).isEmpty():
             wh.replace("tickers", uni.register_tickers(universe, tickers))
         keyed = fresh.join(wh.read("tickers").select("symbol", "ticker_id"), "symbol", "inner")
-        rows, _ = quarantine_failed(as_stored_bars(keyed, source))
+        rows = as_stored_bars(keyed, source).drop("failed")
         merge_bars(wh, wh.materialize(rows, f"text-stream-rows-{epoch_id}"), mode="upsert")
 
     run_to_completion(stream, checkpoint, apply)

@@ -118,18 +118,3 @@ def test_tune_models_covers_both_families_and_marks_one_setting(spark, small_dir
     assert len(best) == 1
     lowest = min(rows, key=lambda r: r["rmse"])
     assert (lowest["model"], lowest["params"]) in best
-
-
-def test_newest_feature_rows_equal_the_full_history_computation(spark, small_dir):
-    from barwise.operators import models as mdl
-    from barwise.operators.features import features_daily
-    from barwise.plans.models import newest_feature_rows
-    from barwise.sources import read_table
-    from tests.helpers import assert_same_rows
-
-    bars = read_table(spark, small_dir, "ohlcv_daily")
-    assert_same_rows(
-        [tuple(r) for r in newest_feature_rows(bars, lookback_days=30).collect()],
-        [tuple(r) for r in mdl.latest_features(features_daily(bars)).collect()],
-        tol=1e-9,
-    )

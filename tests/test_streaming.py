@@ -1,5 +1,7 @@
 """Streaming results do not depend on batch boundaries or restarts."""
 
+import datetime as dt
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +110,21 @@ def test_a_continuous_stream_can_be_stopped_and_resumed(spark, small_dir, sql):
     query.stop()
     upsert_bar_stream(wh, ticker_list, src, checkpoint, max_files=1)
     assert_same_rows([tuple(r) for r in bars_with_symbols(wh).collect()], sql("stream_upsert_bars"))
+
+
+def test_unstorable_volumes_don_t_depend_on_how_batches_are_cut(spark, small_dir, tmp_path):
+    # Made up for the test: the second bar's latest delivery has an infinite volume.
+    at = lambda day, hour: (dt.datetime(2025, 12, day), dt.datetime(2025, 12, day, hour, tzinfo=dt.timezone.utc))
+    found = []
+    for name, cuts in (("one", [[0, 1, 2]]), ("two", [[0, 1], [2]])):
+        rows = [("NEWSYM", *at(1, 9), 5.0), ("NEWSYM", *at(2, 9), 7.0), ("NEWSYM", *at(2, 12), float("inf"))]
+        wh = warehouse_from(spark, small_dir, ["tickers", "ohlcv_daily"], f"unstorable-{name}")
+        listed = spark.createDataFrame([(1, "NEWSYM")], "position bigint, symbol string")
+        for i, cut in enumerate(cuts):
+            feed = spark.createDataFrame([rows[r] for r in cut], "symbol string, bar_date timestamp_ntz, fetched_at timestamp, volume double")
+            given_feed = spark.read.parquet(f"{small_dir}/bar_feed.parquet").limit(0)
+            given_feed.unionByName(feed, allowMissingColumns=True).coalesce(1).write.parquet(str(tmp_path / name / f"part={i}"))
+            upsert_bar_stream(wh, listed, str(tmp_path / name / "part=*/*.parquet"), str(tmp_path / f"{name}-checkpoint"))
+        found.append(sorted((r["dt"], r["volume"]) for r in bars_with_symbols(wh).where("symbol = 'NEWSYM'").collect()))
+        assert wh.report_log("unstorable_deliveries").count() == 1
+    assert found == [[(dt.date(2025, 12, 1), 5), (dt.date(2025, 12, 2), 7)]] * 2

@@ -137,30 +137,36 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     wanted = all_anchors.join(twice, F.col("anchor") == F.col("of")).groupBy(F.col("row").alias("_row")).agg(F.collect_set("anchor").alias("anchors"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("content", pa.binary()), ("anchor", pa.int64()), ("left", pa.int32()), ("bytes", pa.binary()), ("copy", pa.int32()), ("row", pa.int64()), ("start", pa.int64())])
+        schema = pa.schema([("content", pa.binary()), ("anchor", pa.int64()), ("left", pa.int32()), ("bytes", pa.binary()), ("copy", pa.int32()), ("row", pa.int64()), ("starts", pa.list_(pa.int64()))])
         seen: dict[bytes, int] = {}
         for batch in by_size(batches, "raw", 1 << 21):
             found = []
             for row, raw, kept in zip(*(batch.column(name) for name in ("row", "raw", "anchors")), strict=True):
                 row, raw = row.as_py(), raw.as_py()
                 hashes, places, firsts, stops = stretches(raw, length)
-                at = np.flatnonzero(np.isin(hashes, kept.values.to_numpy()))
+                at, own = np.flatnonzero(np.isin(hashes, kept.values.to_numpy())), {}
                 for anchor, place, first, stop in zip(*(x[at].tolist() for x in (hashes, places, firsts, stops)), strict=True):
                     piece = raw[first : stop + length - 1]
                     content = xxh3_128_digest((place - first).to_bytes(4, "little") + piece)
+                    if content in own:
+                        own[content].append(first)
+                        continue
+                    own[content] = starts = [first]
                     seen[content] = copies = seen.get(content, 0) + 1
-                    found.append((content, anchor, place - first, piece if copies == 1 else None, copies, row, first))
+                    found.append((content, anchor, place - first, piece if copies == 1 else None, copies, row, starts))
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), schema)] if found else [pa.array([], f.type) for f in schema], schema=schema)
 
     # Of equal stretches, each task passes on the bytes of the first and a mark for the second, which tells that they repeat.
     cuts = texts.join(wanted, F.col("row") == F.col("_row")).select("row", "raw", "anchors")
-    cuts = stage(cuts.mapInArrow(cut, "content binary, anchor long, left int, bytes binary, copy int, row long, start long"), "stretches")
+    cuts = stage(cuts.mapInArrow(cut, "content binary, anchor long, left int, bytes binary, copy int, row long, starts array<long>"), "stretches")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _collections(batches):
             contents, pieces = group["content"].to_pylist(), group["bytes"].to_pylist()
             own = {content: i for i, (content, piece) in enumerate(zip(contents, pieces)) if piece is not None}
-            times, kept = Counter(contents), list(own.values())
+            kept, times = list(own.values()), Counter()
+            for content, n in zip(contents, group["n"].to_pylist()):
+                times[content] += n
             strings = [pieces[i] for i in kept]
             spans: list[list[dict[str, int]]] = [[] for _ in kept]
             for i, start, stop in zip(*(x.tolist() for x in repeated_windows(strings, group["left"].to_numpy()[kept].astype(np.int64), length))):
@@ -172,11 +178,12 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in found], pa.binary()), pa.array([x for _, x in found], windows)], ["content", "windows"])
 
     windows = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
-    strings = cuts.where("copy <= 2").select("content", "anchor", "left", "bytes")
+    strings = cuts.where("copy <= 2").select("content", "anchor", "left", "bytes", F.size("starts").alias("n"))
     ranges = strings.repartition("anchor").sortWithinPartitions("anchor")
     ranges = ranges.mapInArrow(sort, "content binary, windows array<struct<from: long, to: long>>").withColumnRenamed("content", "_content")
-    places = cuts.select("content", "row", "start").join(ranges, F.col("content") == F.col("_content"))
-    spans = F.transform("windows", lambda x: F.struct((F.col("start") + x["from"]).alias("start"), (F.col("start") + x["to"] + length - 1).alias("stop")))
+    places = cuts.select("content", "row", "starts").join(ranges, F.col("content") == F.col("_content"))
+    span = lambda start, x: F.struct((start + x["from"]).alias("start"), (start + x["to"] + length - 1).alias("stop"))
+    spans = F.flatten(F.transform("starts", lambda start: F.transform("windows", lambda x: span(start, x))))
     return places.groupBy("row").agg(F.flatten(F.collect_list(spans)).alias("spans"))
 
 

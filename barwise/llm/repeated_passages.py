@@ -14,7 +14,9 @@ equal bytes have equal anchors at equal places. Stretches of windows with one
 anchor go to one place, lined up at it, and a round then needs no more than the
 order of the column before. Only stretches whose anchor occurs twice are looked
 at, equal ones once, and the exchanges between the steps hold them in sorted
-files that are read in sequence.
+files that are read in sequence. Where very many different texts surround one
+passage, its stretches don't fit into one task; their windows are found by
+counting digests.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
@@ -37,6 +39,8 @@ PASSAGE_BYTES = 400
 GRAM = 16  # bytes of an anchor
 PART_BYTES = 1 << 23  # of a text that is cut at a time
 COLLECTION_BYTES = 1 << 22  # of stretches that are sorted together
+CROWD_BYTES = 1 << 24  # of stretches around one anchor, beyond which they are not sorted in one task
+BLOCK = 16  # windows that are looked up together in a crowd
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -179,14 +183,58 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     windows = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
     strings = cuts.where("copy <= 2").select("content", "anchor", "left", "bytes", F.size("starts").alias("n"))
-    ranges = strings.repartition("anchor").sortWithinPartitions("anchor")
-    ranges = ranges.mapInArrow(sort, "content binary, windows array<struct<from: long, to: long>>").withColumnRenamed("content", "_content")
+    crowds = strings.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") > CROWD_BYTES)
+    crowds = stage(crowds.select("anchor"), "crowded-anchors")
+    ranges = strings.join(crowds, "anchor", "left_anti").select(strings.columns).repartition("anchor").sortWithinPartitions("anchor")
+    ranges = ranges.mapInArrow(sort, "content binary, windows array<struct<from: long, to: long>>")
+    if not crowds.isEmpty():
+        ranges = ranges.unionByName(windows_in_crowds(strings.join(crowds, "anchor", "left_semi"), length))
+    ranges = ranges.withColumnRenamed("content", "_content")
     places = cuts.select("content", "row", "starts").join(ranges, F.col("content") == F.col("_content"))
     span = lambda start, x: F.struct((start + x["from"]).alias("start"), (start + x["to"] + length - 1).alias("stop"))
     spans = F.flatten(F.transform("starts", lambda start: F.transform("windows", lambda x: span(start, x))))
     return places.groupBy("row").agg(F.flatten(F.collect_list(spans)).alias("spans"))
 
 
+def windows_in_crowds(strings: DataFrame, length: int) -> DataFrame:
+    """``content`` and its repeated ``windows``, for stretches whose anchor has too many others to sort them in one task.
+
+    Digests are counted instead, first over blocks of neighbouring windows, at
+    equal distances from the anchor. If no other block has the bytes that all
+    windows of a block share, none of them repeats; if another block is equal,
+    all do. What is left, one of each kind of equal blocks, is counted window by
+    window.
+    """
+    pieces = strings.groupBy("content").agg(F.max("left").alias("left"), F.max("bytes").alias("bytes"), F.sum("n").alias("n"))
+    pieces = stage(pieces.withColumn("count", F.octet_length("bytes") - length + 1), "crowded-stretches")
+
+    def digest(start: Column, size: Column | int) -> Column:
+        return F.unhex(F.md5(F.substring("bytes", start + 1, size)))
+
+    def block(at: Column) -> Column:
+        first, stop = F.greatest(at, F.lit(0)), F.least(at + BLOCK, F.col("count"))
+        shared = digest(at + BLOCK - 1, length - BLOCK + 1)
+        return F.struct(first.alias("from"), stop.alias("to"), shared.alias("shared"), digest(first, stop - first + length - 1).alias("whole"))
+
+    places = F.sequence(-F.pmod(-F.col("left"), F.lit(BLOCK)), F.col("count") - 1, F.lit(BLOCK))
+    blocks = stage(pieces.select("content", F.inline(F.transform(places, block))), "window-blocks")
+    shared = blocks.groupBy("shared").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    equal = blocks.groupBy("whole").agg(F.count("*").alias("times"), F.min("content").alias("one"))
+    blocks = stage(blocks.join(shared, "shared").join(equal, "whole").select("content", "from", "to", "times", "one"), "shared-blocks")
+
+    ranges = blocks.where("content = one").groupBy("content").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+    single = F.flatten(F.transform("ranges", lambda x: F.sequence(x["from"], x["to"] - 1)))
+    single = F.transform(single, lambda at: F.struct(at.alias("from"), (at + 1).alias("to"), digest(at, length).alias("window")))
+    single = stage(pieces.join(ranges, "content").select("content", F.inline(single)), "single-windows")
+    twice = single.groupBy("window").agg(F.count("*").alias("times")).where("times > 1")
+
+    found = pieces.where("n > 1").select("content", F.lit(0).alias("from"), F.col("count").alias("to"))
+    found = found.unionByName(blocks.where("times > 1").select("content", "from", "to"))
+    found = found.unionByName(single.join(twice, "window").select("content", "from", "to"))
+    window = F.struct(F.col("from").cast("long").alias("from"), F.col("to").cast("long").alias("to"))
+    return found.groupBy("content").agg(F.collect_list(window).alias("windows"))
+
+
 def _once_or_twice(anchors: np.ndarray) -> np.ndarray:
     """The different anchors of a text, twice if it has them more often than once."""
     values, counts = np.unique(anchors, return_counts=True)

@@ -42,6 +42,14 @@ def test_rest_equals_brute_force(spark):
     assert rows[0].document.asDict() == {"doc_id": 0, "text": texts[0], "spans": "s", "row": 1}
 
 
+def test_crowds_around_one_anchor_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("barwise.llm.repeated_passages.CROWD_BYTES", 300)
+    texts = made_up_texts(150, seed=6)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(remove_repeated_passages(docs, 40).collect(), key=lambda r: r.document.doc_id)
+    assert [(bytes(r.kept), len(r.spans)) for r in rows] == brute_force(texts, 40)
+
+
 def test_repeated_rows_and_empty_tables(spark):
     drawn = random.Random(1)
     text, other = ("".join(drawn.choices("abcdef", k=90)) for _ in range(2))

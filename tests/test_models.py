@@ -54,16 +54,17 @@ def test_walk_forward_never_trains_on_the_future(spark, small_dir):
     got = mdl.walk_forward_backtest(training, cutoffs, 1.0).collect()
     assert got and all(r["asof_date"] >= r["cutoff"] for r in got)
     # Each prediction equals a fit on that cutoff's training rows alone.
-    c = cutoffs[0]
-    rows = mdl.with_label_dates(training).where(F.col("label_date") < F.lit(c))
-    model = mdl.fit_ridge(rows, 1.0)
-    check = [r for r in got if r["cutoff"] == c][:5]
     feats = {(r["ticker_id"], r["asof_date"]): r for r in training.collect()}
-    for r in check:
-        f = feats[(r["ticker_id"], r["asof_date"])]
-        x = [0.0 if f[n] is None or math.isnan(f[n]) else f[n] for n in FEATURES]
-        want = model.intercept + sum(model.coef[n] * v for n, v in zip(FEATURES, x))
-        assert r["y_pred"] == pytest.approx(want, rel=1e-4)
+    for c in cutoffs:
+        rows = mdl.with_label_dates(training).where(F.col("label_date") < F.lit(c))
+        model = mdl.fit_ridge(rows, 1.0)
+        check = [r for r in got if r["cutoff"] == c][:5]
+        assert check
+        for r in check:
+            f = feats[(r["ticker_id"], r["asof_date"])]
+            x = [0.0 if f[n] is None or math.isnan(f[n]) else f[n] for n in FEATURES]
+            want = model.intercept + sum(model.coef[n] * v for n, v in zip(FEATURES, x))
+            assert r["y_pred"] == pytest.approx(want, rel=1e-4)
 
 
 def test_date_split_keeps_labels_before_the_cutoff(spark, small_dir):

@@ -5,10 +5,10 @@ complete new content; the warehouse publishes it. Both inputs must be unique
 on the keys: a batch is first reduced with ``dedupe_by``, whose survivor is
 chosen by an explicit order column rather than left to chance.
 
-Surrogate ids of new rows are ``id_base + key_code``: ``id_base`` is the
-largest stored id (a scalar subquery) and ``key_code`` an injective code of the
-natural key. They are computed row by row, stable under task retries, and
-never collide with stored ids.
+The surrogate id of a new row is a code of its ticker and date above all ids
+that a sequence gives out. It depends on the key alone, so it is stable under
+task retries, needs no look at the stored ids and doesn't grow with the number
+of batches.
 """
 
 from __future__ import annotations
@@ -22,10 +22,13 @@ from pyspark.sql import types as T
 from barwise.schemas import conform
 
 
-def ticker_date_code(ticker_col: str = "ticker_id", date_col: str = "dt") -> Column:
-    """``ticker_id * 10^8 + yyyymmdd``: distinct for every (ticker, date) key."""
+FIRST_KEY_ID = 10**18  # ids below are left to sequences
+
+
+def ticker_date_id(ticker_col: str = "ticker_id", date_col: str = "dt") -> Column:
+    """``10^18 + ticker_id * 10^8 + yyyymmdd``: distinct for every (ticker, date) key, with tickers below 8 * 10^10."""
     ymd = F.year(date_col) * 10000 + F.month(date_col) * 100 + F.dayofmonth(date_col)
-    return F.col(ticker_col).cast("bigint") * F.lit(100_000_000) + ymd.cast("bigint")
+    return F.lit(FIRST_KEY_ID) + F.col(ticker_col).cast("bigint") * F.lit(100_000_000) + ymd.cast("bigint")
 
 
 def max_id(table: DataFrame, id_col: str = "id") -> Column:

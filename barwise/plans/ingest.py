@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barwise.functions import MEASURES, PRICES, backfill_bounds, daily_bounds, truncate_volume, zero_if_missing
 from barwise.operators import universe as uni
 from barwise.operators.deliveries import in_date_window, pick_delivery
-from barwise.operators.merge import dedupe_by, insert_absent, max_id, ticker_date_code, upsert
+from barwise.operators.merge import dedupe_by, insert_absent, ticker_date_id, upsert
 from barwise.operators.text_feed import text_feed_batch
 from barwise.plans.common import (
     as_date,
@@ -105,9 +105,7 @@ def merge_bars(wh: Warehouse, batch: DataFrame, mode: str) -> bool:
     years = [r[0] for r in batch.select(F.year("dt")).distinct().collect()]
     if not years:
         return False
-    stored_all = wh.read("ohlcv_daily")
-    new_id = max_id(stored_all) + ticker_date_code("ticker_id", "dt")
-    stored = wh.read("ohlcv_daily", years=years)
+    stored, new_id = wh.read("ohlcv_daily", years=years), ticker_date_id()
     rows = batch.select(*BAR_KEYS, *BAR_VALUES)
     if mode == "insert":
         merged = insert_absent(stored, rows, BAR_KEYS, OHLCV_DAILY, new_id)
@@ -148,10 +146,10 @@ def backfill(
     first, last = backfill_bounds(as_of, years)
     window = in_date_window(feed, first, last).join(targets.select("symbol"), "symbol", "left_semi")
     earliest = pick_delivery(window, latest=False).join(targets, "symbol", "inner")
-    rows, held = quarantine_failed(as_stored_bars(earliest, source))
-    batch = wh.materialize(rows, "backfill-batch")
+    converted = wh.materialize(as_stored_bars(earliest, source), "backfill-batch")
+    batch, held = quarantine_failed(converted)
     # Reports are written before the merge: afterwards the stored files they read are replaced.
-    planned = load_report_of(universe, tickers, bars, in_date_window(feed, first, last))
+    planned = load_report_of(universe, tickers, bars, converted.withColumnRenamed("dt", "bar_date"))
     flagged = planned.join(held.withColumn("failed", F.lit(True)), "symbol", "left")
     report = wh.write_report(
         "backfill_report",
@@ -188,8 +186,7 @@ def daily_upsert(
         last = last_ds - _dt.timedelta(days=1)
     window = in_date_window(feed, first, last).join(universe.select("symbol"), "symbol", "left_semi")
     latest = pick_delivery(window, latest=True).join(tickers.select("symbol", "ticker_id"), "symbol", "inner")
-    rows, held = quarantine_failed(as_stored_bars(latest, source))
-    batch = wh.materialize(rows, "daily-batch")
+    batch, held = quarantine_failed(wh.materialize(as_stored_bars(latest, source), "daily-batch"))
     loaded = batch.groupBy("symbol").agg(
         F.lit("loaded").alias("status"),
         F.count(F.lit(1)).alias("rows"),
@@ -231,8 +228,7 @@ def load_text_feed(wh: Warehouse, lines: DataFrame, source: str = "yfinance") ->
     latest = dedupe_by(bars, ["symbol", "dt"], "received_at", keep="last").join(
         tickers.select("symbol", "ticker_id"), "symbol", "inner"
     )
-    rows, held = quarantine_failed(as_stored_bars(latest, source))
-    batch = wh.materialize(rows, "text-batch")
+    batch, _ = quarantine_failed(wh.materialize(as_stored_bars(latest, source), "text-batch"))
     report = wh.write_report("text_feed_report", batch.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows")))
     wrote = merge_bars(wh, batch, mode="upsert")
     return LoadResult(batch, report, batch.count(), wrote)

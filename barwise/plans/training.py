@@ -24,7 +24,7 @@ from barwise.functions import MEASURES
 from barwise.operators.features import daily_returns as _daily_returns
 from barwise.operators.features import features_daily as _features_daily
 from barwise.operators.features import trainable_rows as _trainable_rows
-from barwise.operators.merge import max_id, ticker_date_code, upsert
+from barwise.operators.merge import ticker_date_id, upsert
 from barwise.plans.common import as_date, as_timestamp, given, midnight_utc, newest_stored_date, warehouse_from
 from barwise.plans.ingest import daily_upsert, default_ds
 from barwise.schemas import FEATURES, FEATURES_DAILY, TRAINING_DATASET, conform
@@ -40,9 +40,8 @@ def upsert_training_rows(wh: Warehouse, rows: DataFrame, run_ts: Column, years:
     With ``years`` only those year partitions are read and rewritten; ``rows``
     must then lie inside them.
     """
-    stored_all = wh.read("training_dataset")
-    new_id = max_id(stored_all) + ticker_date_code("ticker_id", "asof_date")
-    stored = stored_all if years is None else wh.read("training_dataset", years=years)
+    new_id = ticker_date_id("ticker_id", "asof_date")
+    stored = wh.read("training_dataset") if years is None else wh.read("training_dataset", years=years)
     merged = upsert(
         stored, rows, TRAIN_KEYS, TRAIN_VALUES, TRAINING_DATASET, new_id, defaults={"created_at": run_ts}
     )

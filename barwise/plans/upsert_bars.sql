@@ -1,4 +1,4 @@
--- Upsert the latest delivery of every key of registered symbols; new ids are max(id) + key code.
+-- Upsert the latest delivery of every key of registered symbols; new ids are made of ticker and date.
 WITH picked AS (
   SELECT f.symbol, CAST(f.bar_date AS DATE) AS dt, arg_max({'open': open, 'high': high, 'low': low, 'close': close, 'adj_close': adj_close, 'volume': volume}, f.fetched_at) AS m
   FROM bar_feed f GROUP BY f.symbol, CAST(f.bar_date AS DATE)
@@ -15,6 +15,6 @@ merged AS (
   SELECT NULL AS id, b.ticker_id, b.dt, b.open, b.high, b.low, b.close, b.adj_close, b.volume, b.source FROM batch b
   WHERE NOT EXISTS (SELECT 1 FROM ohlcv_daily o WHERE o.ticker_id = b.ticker_id AND o.dt = b.dt)
 )
-SELECT coalesce(id, (SELECT max(id) FROM ohlcv_daily) + ticker_id * 100000000 + year(dt) * 10000 + month(dt) * 100 + day(dt)) AS id,
+SELECT coalesce(id, 1000000000000000000 + ticker_id * 100000000 + year(dt) * 10000 + month(dt) * 100 + day(dt)) AS id,
   ticker_id, dt, open, high, low, close, adj_close, volume, source
 FROM merged

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from barwise.operators import universe as uni
-from barwise.operators.merge import dedupe_by, insert_absent, max_id, ticker_date_code, upsert
+from barwise.operators.merge import dedupe_by, insert_absent, ticker_date_id, upsert
 from barwise.schemas import OHLCV_DAILY, TRAINING_DATASET
 
 D = dt.date
@@ -25,23 +25,19 @@ def batch(spark, rows=None):
     )
 
 
-def new_id(old):
-    return max_id(old) + ticker_date_code()
-
-
 def closes(df):
     return [r["close"] for r in df.orderBy("dt").collect()]
 
 
 def test_insert_keeps_stored_rows(spark):
     old = stored(spark)
-    got = insert_absent(old, batch(spark).drop("seq"), ["ticker_id", "dt"], OHLCV_DAILY, new_id(old))
+    got = insert_absent(old, batch(spark).drop("seq"), ["ticker_id", "dt"], OHLCV_DAILY, ticker_date_id())
     assert closes(got) == [10.0, 11.0, 12.0]
 
 
 def test_upsert_replaces_measures_and_keeps_ids(spark):
     old = stored(spark)
-    got = upsert(old, batch(spark).drop("seq"), ["ticker_id", "dt"], VALUES, OHLCV_DAILY, new_id(old))
+    got = upsert(old, batch(spark).drop("seq"), ["ticker_id", "dt"], VALUES, OHLCV_DAILY, ticker_date_id())
     rows = {r["dt"]: r for r in got.collect()}
     assert closes(got) == [10.0, 99.0, 12.0]
     assert rows[D(2024, 1, 2)]["id"] == 11 and rows[D(2024, 1, 2)]["source"] == "other"
@@ -51,11 +47,11 @@ def test_upsert_replaces_measures_and_keeps_ids(spark):
 def test_merges_are_idempotent(spark):
     old = stored(spark)
     b = batch(spark).drop("seq")
-    first = upsert(old, b, ["ticker_id", "dt"], VALUES, OHLCV_DAILY, new_id(old))
+    first = upsert(old, b, ["ticker_id", "dt"], VALUES, OHLCV_DAILY, ticker_date_id())
     first = spark.createDataFrame(first.collect(), first.schema)
-    second = upsert(first, b, ["ticker_id", "dt"], VALUES, OHLCV_DAILY, new_id(first))
+    second = upsert(first, b, ["ticker_id", "dt"], VALUES, OHLCV_DAILY, ticker_date_id())
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
-    ins = insert_absent(first, b, ["ticker_id", "dt"], OHLCV_DAILY, new_id(first))
+    ins = insert_absent(first, b, ["ticker_id", "dt"], OHLCV_DAILY, ticker_date_id())
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, ins.collect()))
 
 

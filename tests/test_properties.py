@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barwise.operators.features import trainable_rows
-from barwise.operators.merge import max_id, ticker_date_code, upsert
+from barwise.operators.merge import ticker_date_id, upsert
 from barwise.schemas import OHLCV_DAILY
 
 START = dt.date(2024, 1, 1)
@@ -95,9 +95,9 @@ def test_upserts_are_idempotent_and_keep_ids(spark, stored_keys, batch_keys, pri
     stored = frame(stored_keys, 1.0, True)
     batch = frame(batch_keys, price, False)
     values = ["open", "high", "low", "close", "adj_close", "volume", "source"]
-    once = upsert(stored, batch, ["ticker_id", "dt"], values, OHLCV_DAILY, max_id(stored) + ticker_date_code())
+    once = upsert(stored, batch, ["ticker_id", "dt"], values, OHLCV_DAILY, ticker_date_id())
     once = spark.createDataFrame(once.collect(), once.schema)
-    twice = upsert(once, batch, ["ticker_id", "dt"], values, OHLCV_DAILY, max_id(once) + ticker_date_code())
+    twice = upsert(once, batch, ["ticker_id", "dt"], values, OHLCV_DAILY, ticker_date_id())
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     ids = {(r["ticker_id"], r["dt"]): r["id"] for r in once.collect()}
     assert len(set(ids.values())) == len(ids) == len(set(stored_keys) | set(batch_keys))

@@ -77,8 +77,10 @@ def as_stored_bars(delivered: DataFrame, source: str | Column) -> DataFrame:
 
 
 def quarantine_failed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split converted rows into (rows of clean symbols, symbols held back)."""
+    """Split converted rows, already written, into (rows of clean symbols, symbols held back)."""
     held = rows.where("failed").select("symbol").distinct()
+    if held.isEmpty():
+        return rows.drop("failed"), held
     return rows.join(held, "symbol", "left_anti").drop("failed"), held
 
 

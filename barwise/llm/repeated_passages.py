@@ -17,10 +17,14 @@ at, equal ones once, and the exchanges between the steps hold them in sorted
 files that are read in sequence. Where very many different texts surround one
 passage, its stretches don't fit into one task; their windows are found by
 counting digests.
+
+Passages can also be measured in words. Each word then stands as a code of four
+bytes, and a run of words is a string of codes.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -32,17 +36,20 @@ from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
 from barwise.llm.batches import by_size
+from barwise.llm.near_duplicates import WordHashes
 from barwise.sources.tables import read_table
 from barwise.sources.workspace import stage
 
 PASSAGE_BYTES = 400
 GRAM = 16  # bytes of an anchor
+CODE_BYTES = 4  # of a word
 PART_BYTES = 1 << 23  # of a text that is cut at a time
 COLLECTION_BYTES = 1 << 22  # of stretches that are sorted together
 CROWD_BYTES = 1 << 24  # of stretches around one anchor, beyond which they are not sorted in one task
 BLOCK = 16  # windows that are looked up together in a crowd
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _PLACE = np.uint64((1 << 24) - 1)
+_WORDS = re.compile(rb"\S+").finditer
 
 
 def stretches(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -270,7 +277,38 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, id_co
         raise ValueError(f"a passage has at least {2 * GRAM} bytes")
     row = F.xxhash64(id_column, text_column).alias("row")
     texts = docs.select(row, F.col(text_column).cast("binary").alias("raw")).where(F.octet_length("raw") >= length)
-    found = repeated_spans(texts, length).withColumnRenamed("row", "_row")
+    return _without_spans(docs, row, repeated_spans(texts, length), text_column)
+
+
+def remove_repeated_word_runs(docs: DataFrame, words: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """What is left of each document's text outside runs of ``words`` words that start more than once.
+
+    Columns and rules are those of ``remove_repeated_passages``, but only whole
+    words go, each with the white space after it. ASCII white space separates
+    words, and how much of it makes no difference.
+    """
+    length = CODE_BYTES * words
+    if length < 2 * GRAM:
+        raise ValueError(f"a run has at least {2 * GRAM // CODE_BYTES} words")
+    row = F.xxhash64(id_column, text_column).alias("row")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in by_size(batches, "raw"):
+            found = []
+            for raw in batch.column("raw"):
+                each = raw.as_py().split()
+                found.append(np.fromiter(map(hashes.__getitem__, each), np.uint64, len(each)).astype("<u4").tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.binary())], ["row", "raw"])
+
+    texts = docs.select(row, F.col(text_column).cast("binary").alias("raw")).where(F.octet_length("raw") >= 2 * words - 1)
+    codes = stage(texts.mapInArrow(encode, "row long, raw binary").where(F.octet_length("raw") >= length), "word-codes")
+    return _without_spans(docs, row, repeated_spans(codes, length), text_column, coded=True)
+
+
+def _without_spans(docs: DataFrame, row: Column, found: DataFrame, text_column: str, coded: bool = False) -> DataFrame:
+    """``document``, ``kept`` and ``spans`` for the spans in ``found``, which count bytes of the text or, if ``coded``, of its words' codes."""
+    found = found.withColumnRenamed("row", "_row")
     joined = docs.select(row, F.struct(*docs.columns).alias("document")).join(found, F.col("row") == F.col("_row"), "left").select("document", "spans")
     schema = T.StructType([joined.schema["document"], T.StructField("kept", T.BinaryType()), joined.schema["spans"]])
 
@@ -281,6 +319,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, id_co
                 raw = (text.as_py() or "").encode("utf-8", "replace")
                 values = spans.values or pa.array([], batch.schema.field("spans").type.value_type)
                 starts, stops = merged_spans(values.field("start").to_numpy(), values.field("stop").to_numpy())
+                if coded and len(starts):
+                    words = np.array([*(word.start() for word in _WORDS(raw)), len(raw)])
+                    starts, stops = words[-(-starts // CODE_BYTES)], words[stops // CODE_BYTES]
                 edges = zip([0, *stops.tolist()], [*starts.tolist(), len(raw)], strict=True)
                 kept.append(b"".join(raw[stop:start] for stop, start in edges))
                 removed.append([{"start": a, "stop": b} for a, b in zip(starts.tolist(), stops.tolist(), strict=True)])

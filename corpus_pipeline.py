@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barwise.llm.near_duplicates import drop_near_duplicates
 from barwise.llm.packing import pack_table
 from barwise.llm.quality import drop_poor, fit_quality
-from barwise.llm.repeated_passages import remove_repeated_passages
+from barwise.llm.repeated_passages import remove_repeated_word_runs
 from barwise.llm.toxicity import drop_toxic, fit_toxicity
 from barwise.sources.tables import read_table
 from barwise.sources.workspace import stage
@@ -35,12 +35,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, less the passages of 400 bytes or more that occur more than once.
-
-    A character that a passage's end cuts in half becomes a replacement character.
-    """
-    left = remove_repeated_passages(docs)
-    text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
+    """All documents, less the passages of more than 50 words that occur more than once."""
+    left = remove_repeated_word_runs(docs, words=51)
+    text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(F.col("kept").cast("string"))
     changed = {"text": text, "n_chars": F.coalesce(F.length(text), F.lit(0)).cast("long")}
     return left.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 

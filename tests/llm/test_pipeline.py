@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 from pyspark.sql import functions as F
 
@@ -27,3 +29,17 @@ def test_odd_and_empty_documents(spark, small_dir):
     for given in (docs, docs.limit(0)):
         for _, apply in corpus_pipeline.STAGES:
             apply(spark, given, small_dir).collect()
+
+
+def test_passages_of_51_short_words_go_and_those_of_50_stay(spark, small_dir):
+    # Made up for the test.
+    drawn = random.Random(4)
+    words = lambda n: " ".join("".join(drawn.choices("abcdefgé", k=3)) for _ in range(n))
+    long, short, halves = words(51), words(50), [words(30), words(30)]
+    own = [words(40) for _ in range(9)]
+    texts = [f"{own[0]} {long} {own[1]}", f"{own[2]} {long.replace(' ', '  ')}", f"{own[3]} {short} {own[4]}", f"{short} {own[5]}"]
+    texts += [f"{own[6]} {' '.join(halves)}", f"{own[7]} {halves[0]}", f"{halves[1]} {own[8]}"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r for r in corpus_pipeline.without_repeated_passages(spark, docs, small_dir).collect()}
+    assert [left[i].text for i in range(7)] == [f"{own[0]} {own[1]}", f"{own[2]} ", *texts[2:]]
+    assert all(r.n_chars == len(r.text) for r in left.values())

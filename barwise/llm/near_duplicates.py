@@ -198,9 +198,15 @@ def _verified_links(rows: DataFrame, signed: DataFrame, groups: DataFrame, words
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near duplicates of a smaller ``doc_id``; all columns stay."""
-    groups = near_duplicate_groups(docs, words, percent).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(groups, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """One row of each group of near duplicates, that of the smallest ``doc_id``; all columns stay.
+
+    Rows are numbered and written first, so that one of several equal rows can be told from the others.
+    """
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"), F.col("_row").alias("row"))
+    groups = near_duplicate_groups(rows.select(key.alias("key"), "text"), words, percent, "key")
+    kept = groups.where("kept").select(F.col("key.row").alias("_kept"))
+    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,3 +43,14 @@ def test_passages_of_51_short_words_go_and_those_of_50_stay(spark, small_dir):
     left = {r.doc_id: r for r in corpus_pipeline.without_repeated_passages(spark, docs, small_dir).collect()}
     assert [left[i].text for i in range(7)] == [f"{own[0]} {own[1]}", f"{own[2]} ", *texts[2:]]
     assert all(r.n_chars == len(r.text) for r in left.values())
+
+
+def test_one_of_several_equal_rows_keeps_its_text(spark, small_dir):
+    # Made up for the test.
+    drawn = random.Random(5)
+    one, two, three = (" ".join("".join(drawn.choices("abcdefg", k=5)) for _ in range(120)) for _ in range(3))
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, three), (None, three + " end"), (7, three)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, small_dir)
+    left = corpus_pipeline.without_repeated_passages(spark, kept, small_dir).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(1, one), (0, two), (7, three)])

@@ -105,6 +105,7 @@ class ToxicityModel:
 
     beginnings: dict[str, float] = field(default_factory=dict)
     curve: tuple[float, ...] = (0.0, 0.0, 0.0)
+    taught: bool = False  # by toxic and by clean documents
 
     def score(self, clauses: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(clauses @ np.array(self.curve[1:]) + self.curve[0], -30, 30)))
@@ -185,7 +186,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: int = LABELLED_DOCUM
     sample = labelled_sample(docs, labels, "toxic", bound)
     beginnings = learn_beginnings(sample)
     rows = np.array(_weigh(sample.select("label", "text"), beginnings).collect(), float).reshape(-1, 3)
-    return ToxicityModel(beginnings, fit_curve(rows[:, 1:], rows[:, 0]) if len(rows) else (0.0, 0.0, 0.0))
+    if not len(rows):
+        return ToxicityModel()
+    return ToxicityModel(beginnings, fit_curve(rows[:, 1:], rows[:, 0]), taught=len(np.unique(rows[:, 0])) == 2)
 
 
 def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -206,7 +209,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_column: str = "text") -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``, with all their columns.
+
+    A model that was not taught by both toxic and clean documents can't tell them apart and rejects none.
+    """
+    if not model.taught:
+        return docs
     rows = docs.select(F.struct(*docs.columns).alias("document"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     return _scored(rows, model).where(F.col("score") < threshold).select("document.*")
 

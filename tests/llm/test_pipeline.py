@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 
@@ -54,3 +55,11 @@ def test_one_of_several_equal_rows_keeps_its_text(spark, small_dir):
     kept = corpus_pipeline.without_near_duplicates(spark, docs, small_dir)
     left = corpus_pipeline.without_repeated_passages(spark, kept, small_dir).collect()
     assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(1, one), (0, two), (7, three)])
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None), (None, 1)], [(99, 1)], [(1, 1), (2, 1)]])
+def test_without_labels_of_both_kinds_no_document_is_toxic(spark, tmp_path, labels):
+    # Made up for the test.
+    docs = spark.createDataFrame([(1, "a b c"), (2, "we will destroy you"), (3, None)], "doc_id long, text string")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r.doc_id for r in corpus_pipeline.without_toxic(spark, docs, str(tmp_path)).collect()} == {1, 2, 3}

@@ -130,6 +130,7 @@ def near_duplicate_groups(
     """
     count = hashes_per_collection(percent / 100)
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    rows = rows.withColumn("row", F.xxhash64("id", "text"))  # never null, unlike the id
     kind = rows.schema["id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,10 +142,10 @@ def near_duplicate_groups(
                 sizes.append(len(shingles))
                 sets.append(np.int64(np.uint64(xxh3_64_intdigest(shingles.tobytes())).view(np.int64)) if len(shingles) else None)
                 keys.append(collection_hashes(shingles, count).view(np.int64) if len(shingles) else None)
-            columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "node", "hashes"])
+            columns = [batch.column("id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "n_shingles", "node", "hashes"])
 
-    signed = stage(rows.mapInArrow(sign, f"id {kind}, n_shingles long, node long, hashes array<long>"), "signatures")
+    signed = stage(rows.mapInArrow(sign, f"id {kind}, row long, n_shingles long, node long, hashes array<long>"), "signatures")
     nodes = signed.where(F.col("node").isNotNull()).select("node", "hashes").dropDuplicates(["node"])
     pairs = F.flatten(
         F.transform(F.slice("hashes", 1, count), lambda a, i: F.transform(F.slice("hashes", count + 1, count), lambda b, j: F.xxhash64(a, b, i, j)))
@@ -170,13 +171,15 @@ def _verified_links(rows: DataFrame, signed: DataFrame, groups: DataFrame, words
     """
     sizes = groups.groupBy(F.col("root").alias("of")).agg(F.count("*").alias("members"))
     members = groups.join(sizes, F.col("root") == F.col("of")).select("node", "root", F.ceil(F.col("members") / BLOCK_SETS).cast("int").alias("blocks"))
-    carriers = signed.groupBy("node").agg(F.min("id").alias("carrier"))  # one document for each set
-    carriers = carriers.join(members, "node").where(F.col("carrier").isNotNull())
-    texts = rows.join(carriers, F.col("id") == F.col("carrier")).select("node", "root", "blocks", "text")
+    carriers = signed.groupBy("node").agg(F.min("row").alias("carrier"))  # one document for each set
+    carriers = carriers.join(members, "node")
+    texts = rows.join(carriers, F.col("row") == F.col("carrier")).select("node", "root", "blocks", "text")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, seen = WordHashes(), set()
         for batch in by_size(batches, "text"):
+            # A document that occurs several times comes several times; each task passes on its set once.
+            batch = batch.filter(pa.array([not (node in seen or seen.add(node)) for node in batch.column("node").to_pylist()], pa.bool_()))
             sets = [shingle_set(text.as_py(), words, hashes).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.drop_columns("text").columns, pa.array(sets, pa.binary())], ["node", "root", "blocks", "shingles"])
 
@@ -187,6 +190,8 @@ def _verified_links(rows: DataFrame, signed: DataFrame, groups: DataFrame, words
 
     def verify(group: pa.Table) -> pa.Table:
         group = group.sort_by([("own", "ascending"), ("node", "ascending")])
+        node = group["node"].to_numpy()
+        group = group.take(np.flatnonzero(np.append(True, node[1:] != node[:-1])))
         node, own = group["node"].to_numpy(), group["own"].to_numpy()
         low, high = group["low"][0].as_py(), group["high"][0].as_py()
         split = int(np.searchsorted(own, high)) if low != high else 0

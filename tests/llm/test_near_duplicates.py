@@ -60,6 +60,15 @@ def test_odd_tables(spark):
     assert near_duplicate_groups(odd.limit(0)).count() == 0
 
 
+def test_near_copies_without_an_id_or_with_a_repeated_one_are_linked(spark):
+    # Made up for the test.
+    one, two, three = ([f"{letter}{i}" for i in range(100)] for letter in "abc")
+    text = lambda words, end="": " ".join([*words, end])
+    rows = [(3, text(one)), (None, text(one, "x")), (None, text(one, "x")), (4, text(two)), (5, text(two, "x")), (5, text(three)), (6, text(three, "x"))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 3), (0, 3), (3, 3), (4, 4), (5, 4), (5, 5), (6, 5)]
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 499), (499, 500)]
     found = {r.node: r.root for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -1,5 +1,8 @@
 """Token counts by greedy longest match, in linear time and without building the pieces.
 
+Texts are cut by the split pattern first. A word keeps the space before it, as
+most tokens begin with one, and other white space counts too.
+
 The vocabulary is a trie. Where a word can't go on from a node, its failure link
 leads to the node of what is left after the longest tokens are taken off, and
 the number of those tokens is stored with the link. No byte is read twice.
@@ -11,11 +14,12 @@ import os
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.batches import by_size
-from barwise.llm.byte_bpe import parse_ranks, rank_file_of
+from barwise.llm.byte_bpe import SPLIT_PATTERN, parse_ranks, rank_file_of
 from barwise.sources.tables import read_table
 
 REMEMBERED = 400_000
@@ -74,10 +78,12 @@ def count_tokens(docs: DataFrame, rank_path: str, id_column: str = "doc_id", tex
     rows = docs.select(F.col(id_column).alias("key"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = MatchCounter(parse_ranks(ranks.value))
+        counter, split = MatchCounter(parse_ranks(ranks.value)), regex.compile(SPLIT_PATTERN).findall
         for batch in by_size(batches, "text"):
-            words = [text.as_py().encode("utf-8", "replace").split() for text in batch.column("text")]
-            columns = [batch.column("key"), pa.array(map(len, words), pa.int64()), pa.array([sum(map(counter.__getitem__, w)) for w in words], pa.int64())]
+            texts = batch.column("text").to_pylist()
+            words = [len(text.encode().split()) for text in texts]
+            tokens = [sum(map(counter.__getitem__, map(str.encode, split(text)))) for text in texts]
+            columns = [batch.column("key"), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["key", "n_words", "n_tokens"])
 
     kind = rows.schema["key"].dataType.simpleString()

@@ -66,14 +66,21 @@ class Windows:
         return hashes[first], order[first], np.diff(np.append(first, len(hashes)))
 
 
-def _in_buckets(hashes: np.ndarray, buckets: int) -> tuple[list[int], np.ndarray]:
+def bucket_count(size: int) -> int:
+    """Into how many buckets the hashes of all words in ``size`` bytes of text are dealt."""
+    hashes = size // 6
+    return max(hashes // BUCKET_HASHES, min(hashes >> 16, 1024)) + 1
+
+
+def in_buckets(hashes: np.ndarray, buckets: int) -> tuple[list[int], np.ndarray]:
     """Which buckets sorted hashes fall into by their upper half, and where those begin and end."""
     of = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     cuts = np.flatnonzero(np.append(True, of[1:] != of[:-1])[: len(of)])
     return of[cuts].astype(np.int64).tolist(), np.append(cuts, len(of))
 
 
-def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+def as_lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two neighbouring cuts."""
     return pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
 
 
@@ -90,15 +97,14 @@ def remove_repeated_windows(docs: DataFrame, words: int = WINDOW_WORDS, id_colum
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("raw"))
     kind = rows.schema["id"].dataType.simpleString()
     size = rows.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
-    groups, hashes = size // GROUP_BYTES + 1, size // 6
-    buckets = max(hashes // BUCKET_HASHES, min(hashes >> 16, 1024)) + 1
+    groups, buckets = size // GROUP_BYTES + 1, bucket_count(size)
     row = F.xxhash64("id", "raw")
     rows = rows.select("id", "raw", row.alias("row"), F.pmod(row, F.lit(groups)).alias("part"))  # one exchange, read three times
 
     def fingerprints(texts: pa.Table) -> pa.Table:
         hashes = Windows(texts, words).distinct()[0]
-        bucket, cuts = _in_buckets(hashes, buckets)
-        return pa.table({"part": pa.array([texts["part"][0].as_py()] * len(bucket), pa.int64()), "bucket": pa.array(bucket, pa.int64()), "prints": _lists(hashes.astype(np.uint32), cuts)})
+        bucket, cuts = in_buckets(hashes, buckets)
+        return pa.table({"part": pa.array([texts["part"][0].as_py()] * len(bucket), pa.int64()), "bucket": pa.array(bucket, pa.int64()), "prints": as_lists(hashes.astype(np.uint32), cuts)})
 
     def counted(prints: pa.Table) -> pa.Table:
         each = [np.frombuffer(x, np.uint32) for x in prints["prints"].to_pylist()]
@@ -117,18 +123,18 @@ def remove_repeated_windows(docs: DataFrame, words: int = WINDOW_WORDS, id_colum
             return pa.schema(named).empty_table()
         windows = Windows(texts, words)
         hashes, first, _ = windows.distinct()
-        bucket, cuts = _in_buckets(hashes, buckets)
+        bucket, cuts = in_buckets(hashes, buckets)
         wanted, marked = np.zeros(len(hashes), bool), dict(zip(marks["bucket"].to_pylist(), marks["marks"].to_pylist()))
         for of, a, b in zip(bucket, cuts, cuts[1:]):
             if of in marked:
                 wanted[a:b] = np.unpackbits(np.frombuffer(marked[of], np.uint8), count=b - a).astype(bool)
         hashes, first = hashes[wanted], first[wanted]
-        bucket, cuts = _in_buckets(hashes, buckets)
+        bucket, cuts = in_buckets(hashes, buckets)
         order = np.lexsort((first, np.repeat(np.arange(len(bucket)), np.diff(cuts))))  # by place, so that ids follow each other
         hashes, first = hashes[order], first[order]
         ids = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), windows.texts["id"].combine_chunks().take(pa.array(windows.text[first])))
         columns = [pa.array([texts["part"][0].as_py()] * len(bucket), pa.int64()), pa.array(bucket, pa.int64())]
-        columns += [_lists(hashes, cuts), _lists(windows.hashed(1)[first], cuts), ids, _lists(windows.place[first].astype(np.int32), cuts)]
+        columns += [as_lists(hashes, cuts), as_lists(windows.hashed(1)[first], cuts), ids, as_lists(windows.place[first].astype(np.int32), cuts)]
         return pa.table([x.cast(kind) for x, (_, kind) in zip(columns, named)], schema=pa.schema(named))
 
     def later(found: pa.Table) -> pa.Table:
@@ -141,7 +147,7 @@ def remove_repeated_windows(docs: DataFrame, words: int = WINDOW_WORDS, id_colum
         order = order[repeats[: len(order)]]
         order = order[np.lexsort((place[order], part[order]))]
         cuts = np.append(np.flatnonzero(np.append(True, np.diff(part[order]) != 0)[: len(order)]), len(order))
-        return pa.table({"part": part[order][cuts[:-1]], "places": _lists(place[order], cuts)})
+        return pa.table({"part": part[order][cuts[:-1]], "places": as_lists(place[order], cuts)})
 
     def remove(texts: pa.Table, found: pa.Table) -> pa.Table:
         windows = Windows(texts, words) if texts.num_rows else None

@@ -38,6 +38,7 @@ from barwise.sources.workspace import stage
 
 LEAST_COUNT = 100
 LONGEST = 5  # words
+BLOCK_BYTES = 1 << 24  # of texts, at most, unless one is longer
 TOP = 2000
 BREAK = b"\xff"  # between pieces; no UTF-8 text has this byte
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t.,;:!?\n\v\f\r", bytes(range(97, 123)) + b" " + 10 * BREAK)
@@ -57,7 +58,7 @@ def _block(number: int, lang: str, at: np.ndarray, which: np.ndarray, phrases: p
 def word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The occurrence relation of single words, from ``lang`` and ``raw`` texts."""
     number = TaskContext.get().partitionId() << 32
-    for batch in by_size(batches, "raw"):
+    for batch in by_size(batches, "raw", BLOCK_BYTES):
         for lang in pc.unique(batch.column("lang")).to_pylist():
             texts = batch.column("raw").filter(pc.equal(batch.column("lang"), lang))
             words = [(text.as_py().translate(_PLAIN) + BREAK).replace(BREAK, b" \xff ").split() for text in texts]

@@ -68,8 +68,7 @@ class Windows:
 
 def bucket_count(size: int) -> int:
     """Into how many buckets the hashes of all words in ``size`` bytes of text are dealt."""
-    hashes = size // 6
-    return max(hashes // BUCKET_HASHES, min(hashes >> 16, 1024)) + 1
+    return max(size // 6 // BUCKET_HASHES, 255) + 1
 
 
 def in_buckets(hashes: np.ndarray, buckets: int) -> tuple[list[int], np.ndarray]:

@@ -25,6 +25,7 @@ from barwise.operators.features import daily_returns as _daily_returns
 from barwise.operators.features import features_daily as _features_daily
 from barwise.operators.features import trainable_rows as _trainable_rows
 from barwise.operators.merge import ticker_date_id, upsert
+from barwise.operators.point_in_time import point_in_time_rows
 from barwise.plans.common import as_date, as_timestamp, given, midnight_utc, newest_stored_date, warehouse_from
 from barwise.plans.ingest import daily_upsert, default_ds
 from barwise.schemas import FEATURES, FEATURES_DAILY, TRAINING_DATASET, conform
@@ -110,6 +111,12 @@ def features_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop("year")
 
 
+def point_in_time_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows from deliveries as known on each bar's arrival day, written as a table of their own."""
+    rows = point_in_time_rows(given(spark, tables_dir, "bar_feed"), given(spark, tables_dir, "tickers"))
+    return Warehouse.scratch(spark, "point-in-time").write_report("point_in_time_training_set", rows)
+
+
 def build_training_dataset(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
     """Full rebuild of the training table; returns it after the upsert (without ids)."""
     bars = given(spark, tables_dir, "ohlcv_daily")
@@ -147,6 +154,7 @@ __all__ = [
     "features_daily",
     "incremental_training_refresh",
     "nightly_refresh",
+    "point_in_time_training_set",
     "rebuild_training",
     "refresh_training",
     "trainable_rows",

@@ -39,6 +39,9 @@ PREDICTIONS_DAILY = _struct(
     ("id", _L), ("ticker_id", _L), ("dt", _D), ("target_date", _D), ("y_pred", _F),
     ("model_name", _S), ("run_id", _S), ("created_at", _TS),
 )
+MODEL_TERMS = _struct(
+    ("id", _L), ("run_id", _S), ("model_name", _S), ("cutoff", _D), ("tree", _L), ("node", _L), ("term", _S), ("value", _F),
+)
 FEATURES_DAILY = _struct(
     ("ticker_id", _L), ("dt", _D), *[(f, _F) for f in FEATURES],
 )
@@ -98,6 +101,7 @@ STORED = {
         ("id", "ticker_id", "dt", "target_date", "y_pred"),
         year_of="target_date", defaults={"created_at": None},
     ),
+    "model_terms": TableSpec("model_terms", MODEL_TERMS, ("run_id", "tree", "node"), tuple(MODEL_TERMS.fieldNames())),
 }
 
 

@@ -68,10 +68,14 @@ def insert_absent(
     schema: T.StructType,
     new_id: Column,
     defaults: dict[str, Column] | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
-    """Stored rows unchanged plus batch rows whose key is not stored (with new ids)."""
+    """Stored rows unchanged plus batch rows whose key is not stored (with new ids).
+
+    ``known`` holds the batch's keys that are stored, if the caller has found them already.
+    """
     defaults = defaults or {}
-    new = batch.join(stored.select(*keys), list(keys), "left_anti")
+    new = batch.join(stored.select(*keys) if known is None else known, list(keys), "left_anti")
     cols = []
     for f in schema.fields:
         if f.name == "id":
@@ -123,3 +127,24 @@ def upsert(
             fill = defaults.get(name, F.lit(None)).cast(f.dataType)
             cols.append(F.when(in_s, F.col(f"_s_{name}")).otherwise(fill).alias(name))
     return conform(joined.select(cols), schema)
+
+
+def upsert_few(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    replace: Sequence[str],
+    schema: T.StructType,
+    new_id: Column,
+    defaults: dict[str, Column] | None = None,
+) -> DataFrame:
+    """The same result as ``upsert`` for a batch that is already written and small beside the stored table.
+
+    Spark knows the size of a written batch. Below its bound it sends the batch to
+    the stored rows, which then stay where they are; the batch is read three times.
+    """
+    fresh = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in replace], F.lit(True).alias("_in_b"))
+    joined = stored.join(fresh, list(keys), "left")
+    value = lambda f: F.when(F.col("_in_b"), F.col(f"_b_{f}")).otherwise(F.col(f)).alias(f) if f in replace else F.col(f)
+    known = stored.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
+    return insert_absent(joined.select([value(f) for f in schema.fieldNames()]), batch, keys, schema, new_id, defaults, known)

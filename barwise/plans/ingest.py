@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barwise.functions import MEASURES, PRICES, backfill_bounds, daily_bounds, truncate_volume, zero_if_missing
 from barwise.operators import universe as uni
 from barwise.operators.deliveries import in_date_window, pick_delivery
-from barwise.operators.merge import dedupe_by, insert_absent, ticker_date_id, upsert
+from barwise.operators.merge import dedupe_by, insert_absent, ticker_date_id, upsert_few
 from barwise.operators.text_feed import text_feed_batch
 from barwise.plans.common import (
     as_date,
@@ -112,7 +112,7 @@ def merge_bars(wh: Warehouse, batch: DataFrame, mode: str) -> bool:
     if mode == "insert":
         merged = insert_absent(stored, rows, BAR_KEYS, OHLCV_DAILY, new_id)
     else:
-        merged = upsert(stored, rows, BAR_KEYS, BAR_VALUES, OHLCV_DAILY, new_id)
+        merged = upsert_few(stored, rows, BAR_KEYS, BAR_VALUES, OHLCV_DAILY, new_id)
     wh.replace_years("ohlcv_daily", merged, years)
     return True
 

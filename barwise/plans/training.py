@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.functions import MEASURES
+from barwise.operators.adjustments import adjustment_factors, restated_bars
 from barwise.operators.features import daily_returns as _daily_returns
 from barwise.operators.features import features_daily as _features_daily
 from barwise.operators.features import trainable_rows as _trainable_rows
@@ -78,6 +79,41 @@ def refresh_training(wh: Warehouse, tickers: DataFrame, run_ts: Column) -> DataF
     return rows
 
 
+def restate_history(wh: Warehouse, feed: DataFrame, run_ts: Column) -> DataFrame:
+    """Carry dividends and splits back through the stored bars and rebuild the training rows of the tickers they touch.
+
+    Bars, training rows and the list of applied factors change together or not at
+    all, and a rerun finds nothing left to do. Returns one row per ticker: symbol,
+    ticker_id, events, restated (bars), first_dt, last_dt and training_rows.
+    """
+    wh.create("price_adjustments")
+    bars, tickers, applied = wh.read("ohlcv_daily"), wh.read("tickers"), wh.read("price_adjustments")
+    factors = wh.materialize(adjustment_factors(feed), "adjustment-factors")
+    changed = wh.materialize(restated_bars(bars, tickers, feed, factors, applied), "restated-bars")
+    years = [r[0] for r in changed.select(F.year("dt")).distinct().collect()]
+    new = changed.select("ticker_id", "dt", F.col("adj_close").alias("restated"))
+    restate = lambda rows: rows.join(new, ["ticker_id", "dt"], "left").withColumn("adj_close", F.coalesce("restated", "adj_close")).drop("restated")
+    touched = changed.select("ticker_id").distinct()
+    rows = wh.materialize(_trainable_rows(restate(bars.join(touched, "ticker_id", "left_semi"))), "restated-training")
+    if years:
+        listed = factors.join(tickers.select("symbol", "ticker_id"), "symbol").select("ticker_id", "ex_date", "factor")
+        listed = listed.unionByName(applied.join(listed, ["ticker_id", "ex_date"], "left_anti"))
+        training_years = [r[0] for r in rows.select(F.year("asof_date")).distinct().collect()]
+        training = upsert(
+            wh.read("training_dataset", years=training_years), rows, TRAIN_KEYS, TRAIN_VALUES, TRAINING_DATASET,
+            ticker_date_id("ticker_id", "asof_date"), defaults={"created_at": run_ts},
+        )
+        wh.replace_together({
+            "ohlcv_daily": (restate(wh.read("ohlcv_daily", years=years)), years),
+            "training_dataset": (training, training_years),
+            "price_adjustments": (listed, None),
+        })
+    events = factors.groupBy("symbol").agg(F.count("*").alias("events"))
+    report = changed.groupBy("symbol", "ticker_id").agg(F.count("*").alias("restated"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+    report = report.join(events, "symbol").join(rows.groupBy("ticker_id").agg(F.count("*").alias("training_rows")), "ticker_id", "left")
+    return wh.write_report("restated_history", report.select("symbol", "ticker_id", "events", "restated", "first_dt", "last_dt", F.coalesce("training_rows", F.lit(0)).alias("training_rows")))
+
+
 # ---- runs over a tables folder ---------------------------------------------
 
 _TRAIN_TABLES = ["tickers", "ohlcv_daily", "training_dataset"]
@@ -126,6 +162,12 @@ def build_training_dataset(spark: SparkSession, tables_dir: str, run_ts=None) ->
     return wh.read("training_dataset").drop("id")
 
 
+def restate_adjusted_history(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """What restating the stored history after all delivered dividends and splits changed, by ticker."""
+    ts = as_timestamp(run_ts) if run_ts is not None else midnight_utc(default_ds(spark, tables_dir))
+    return restate_history(warehouse_from(spark, tables_dir, _TRAIN_TABLES, "restate"), given(spark, tables_dir, "bar_feed"), ts)
+
+
 def nightly_refresh(spark: SparkSession, tables_dir: str, ds=None, run_ts=None, source: str = "yfinance") -> DataFrame:
     """Daily upsert for ``ds``, then a full training rebuild once the bar write succeeded."""
     ds = as_date(ds) if ds is not None else default_ds(spark, tables_dir)
@@ -157,6 +199,8 @@ __all__ = [
     "point_in_time_training_set",
     "rebuild_training",
     "refresh_training",
+    "restate_adjusted_history",
+    "restate_history",
     "trainable_rows",
     "upsert_training_rows",
 ]

@@ -74,26 +74,42 @@ class Warehouse:
         files, path = self._files(*parts)
         return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
 
-    def _current(self, name: str) -> dict | None:
-        """The newest record of a table: its number, its folder by year and whether other years are still the given ones."""
-        numbers = [int(n.removesuffix(".json")) for n in self._names(name, "versions") if n.endswith(".json")]
-        if not numbers:
-            return None
-        files, path = self._files(name, "versions", f"{max(numbers)}.json")
+    def _numbers(self, name: str) -> list[int]:
+        return [int(n.removesuffix(".json")) for n in self._names(name, "versions") if n.endswith(".json")]
+
+    def _load(self, *parts: str) -> dict:
+        files, path = self._files(*parts)
         stream = files.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def _record(self, name: str, before: dict | None, folders: dict[str, str | None], given: bool) -> None:
-        """Makes written folders the table's current ones, all at once, by renaming a finished record into place."""
-        number = before["number"] + 1 if before else 1
-        files, draft = self._files(name, "versions", f"draft-{uuid.uuid4().hex}")
+    def _save(self, content: dict, *parts: str) -> bool:
+        """Writes a finished file into place by renaming it; False if there is one already."""
+        files, draft = self._files(*parts[:-1], f"draft-{uuid.uuid4().hex}")
         stream = files.create(draft, False)
-        stream.write(json.dumps({"number": number, "folders": folders, "given": given}).encode())
+        stream.write(json.dumps(content).encode())
         stream.close()
-        if not files.rename(draft, self._files(name, "versions", f"{number}.json")[1]):
+        return files.rename(draft, self._files(*parts)[1])
+
+    def _current(self, name: str) -> dict | None:
+        """The newest record of a table: its number, its folder by year and whether other years are still the given ones.
+
+        A record that belongs to a commit of several tables counts once that commit is in place.
+        """
+        for number in sorted(self._numbers(name), reverse=True):
+            record = self._load(name, "versions", f"{number}.json")
+            files, commit = self._files("_commits", f"{record.get('commit')}.json")
+            if record.get("commit") is None or files.exists(commit):
+                return record
+        return None
+
+    def _record(self, name: str, before: dict | None, folders: dict[str, str | None], given: bool, commit: str | None = None) -> None:
+        """Makes written folders the table's current ones, all at once, by renaming a finished record into place."""
+        number = max(self._numbers(name), default=0) + 1
+        content = {"number": number, "folders": folders, "given": given, "commit": commit}
+        if self._current(name) != before or not self._save(content, name, "versions", f"{number}.json"):
             raise RuntimeError(f"another writer has changed {name} meanwhile")
 
     def exists(self, name: str) -> bool:
@@ -169,12 +185,25 @@ class Warehouse:
 
         No other year is read or written, also when the table is still the given one.
         """
-        spec, before = STORED[name], self._current(name)
-        if spec.year_of is None:
-            self.replace(name, df)
-            return
-        folders = (before["folders"] if before else {}) | {str(year): None for year in years or ()} | self._write(spec, df)
-        self._record(name, before, folders, given=before["given"] if before else self._base_path(name) is not None)
+        self.replace_together({name: (df, years)})
+
+    def replace_together(self, changes: dict[str, tuple[DataFrame, list[int] | None]]) -> None:
+        """Replace years of several tables, or whole ones that aren't kept by year, so that readers see all changes or none.
+
+        All files are written first, then a record for each table; one last small file makes the records count.
+        """
+        commit, written = uuid.uuid4().hex if len(changes) > 1 else None, []
+        for name, (df, years) in changes.items():
+            spec, before = STORED[name], self._current(name)
+            folders, given = self._write(spec, df), False
+            if spec.year_of is not None:
+                folders = (before["folders"] if before else {}) | {str(year): None for year in years or ()} | folders
+                given = before["given"] if before else self._base_path(name) is not None
+            written.append((name, before, folders, given))
+        for each in written:
+            self._record(*each, commit)
+        if commit:
+            self._save({"tables": list(changes)}, "_commits", f"{commit}.json")
 
     def import_tables(self, tables_dir: str, names: list[str]) -> None:
         """Load given table files into the warehouse layout, skipping tables that exist."""

@@ -71,6 +71,7 @@ class FactorisationMachine:
     base: float
     weights: np.ndarray
     vectors: np.ndarray
+    taught: bool = False  # by good and by poor documents
 
     def margin(self, x: np.ndarray) -> np.ndarray:
         pairs = np.square(x @ self.vectors) - np.square(x) @ np.square(self.vectors)
@@ -124,7 +125,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, bound: int = LABELLED_DOCUME
     x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, width)
     if not len(x):
         return FactorisationMachine(0.0, np.zeros(width, np.float32), np.zeros((width, FACTORS), np.float32))
-    return fit_machine(x, np.array(rows["label"].to_pylist()))
+    labels = np.array(rows["label"].to_pylist())
+    model = fit_machine(x, labels)
+    model.taught = len(np.unique(labels)) == 2
+    return model
 
 
 def _scored(rows: DataFrame, model: FactorisationMachine) -> DataFrame:
@@ -154,7 +158,12 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, id_column: str =
 
 
 def drop_poor(docs: DataFrame, model: FactorisationMachine, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns."""
+    """The documents that score at least ``threshold``, with all their columns.
+
+    A model that was not taught by both good and poor documents can't tell them apart and rejects none.
+    """
+    if not model.taught:
+        return docs
     rows = docs.select(F.struct(*docs.columns).alias("document"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     return _scored(rows, model).where(F.col("score") >= threshold).select("document.*")
 

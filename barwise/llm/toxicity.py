@@ -39,11 +39,13 @@ OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, BREAK = range(7)
 
 #: Function words and verbs of English, German, French and Spanish by class.
 WORDS = {
-    THREAT: "kill hurt destroy punish töten umbringen schlagen vernichten tuer frapper détruire matar golpear destruir",
-    TARGET: "you your he she they them these those du dich ihr euch sie diese tu toi vous ils elles ces tú te usted ellos estos",
+    THREAT: "tue tues tuons tuez mato matas matamos",
+    TARGET: "you your yourself yourselves him her themselves he she they them these those du dich ihr euch sie diese tu toi vous ils elles ces tú te usted ellos estos",
     NEGATION: "not never no isn aren don nicht nie kein keine pas jamais aucun nunca jamás ningún",
     REPORT: "said says wrote called quoted claims sagte sagt schrieb nannte dit écrit appelé dijo dice escribió llamó",
 }
+#: How threatening verbs begin, in all their forms.
+THREATS = tuple("kill hurt destroy punish murder töte getöte umbring vernicht schlag tuer détrui frapp matar golpe destru".split())
 #: What each transducer does: the class that arms it, and the factor for an insult while it is armed.
 MODIFIERS = ((TARGET, 1.25), (NEGATION, 0.5), (REPORT, 0.5))
 
@@ -90,7 +92,7 @@ class WordClasses(dict):
         self.fixed |= {mark: (BREAK, 0.0) for mark in ".!?;:\n"}
 
     def __missing__(self, word: str) -> tuple[int, float] | None:
-        found = self.fixed.get(word)
+        found = self.fixed.get(word) or ((THREAT, 0.0) if word.startswith(THREATS) else None)
         for n in range(SHORTEST, min(len(word), self.longest) + 1):
             if weight := self.beginnings.get(word[:n]):
                 found = INSULT, weight

@@ -63,3 +63,11 @@ def test_without_labels_of_both_kinds_no_document_is_toxic(spark, tmp_path, labe
     docs = spark.createDataFrame([(1, "a b c"), (2, "we will destroy you"), (3, None)], "doc_id long, text string")
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert {r.doc_id for r in corpus_pipeline.without_toxic(spark, docs, str(tmp_path)).collect()} == {1, 2, 3}
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None)], [(1, 0), (2, 0)]])
+def test_without_labels_of_both_kinds_no_document_is_poor(spark, tmp_path, labels):
+    # Made up for the test.
+    docs = spark.createDataFrame([(1, "a b c"), (2, "one two"), (3, None)], "doc_id long, text string")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r.doc_id for r in corpus_pipeline.without_poor(spark, docs, str(tmp_path)).collect()} == {1, 2, 3}

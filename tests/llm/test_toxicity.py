@@ -50,3 +50,12 @@ def test_odd_rows(spark, corpus):
     nothing = spark.createDataFrame([], "doc_id long, toxic int")
     assert fit_toxicity(corpus, nothing) == ToxicityModel()
     assert labelled_sample(docs, spark.createDataFrame([(1, 0), (1, 1), (None, 1), (3, None)], "doc_id long, toxic int"), "toxic", 10).count() == 2
+
+
+def test_threats_count_in_all_their_forms():
+    # Made up for the test.
+    classes = WordClasses({})
+    for text in ("we are destroying you", "he killed them", "kill yourself", "ich töte dich"):
+        assert clause_weights(text, classes)[0] > 0, text
+    for text in ("we are painting you", "he skilled them", "the storm destroyed a barn. you saw it"):
+        assert clause_weights(text, classes)[0] == 0, text

@@ -42,6 +42,9 @@ PREDICTIONS_DAILY = _struct(
 MODEL_TERMS = _struct(
     ("id", _L), ("run_id", _S), ("model_name", _S), ("cutoff", _D), ("tree", _L), ("node", _L), ("term", _S), ("value", _F),
 )
+LATEST_BARS = _struct(
+    ("symbol", _S), ("dt", _D), *[(m, _F) for m in ("open", "high", "low", "close", "adj_close", "volume")], ("fetched_at", _TS),
+)
 PRICE_ADJUSTMENTS = _struct(("ticker_id", _L), ("ex_date", _D), ("factor", _F))
 FEATURES_DAILY = _struct(
     ("ticker_id", _L), ("dt", _D), *[(f, _F) for f in FEATURES],
@@ -102,6 +105,7 @@ STORED = {
         ("id", "ticker_id", "dt", "target_date", "y_pred"),
         year_of="target_date", defaults={"created_at": None},
     ),
+    "latest_bars": TableSpec("latest_bars", LATEST_BARS, ("symbol",), ("symbol", "dt", "fetched_at")),
     "price_adjustments": TableSpec("price_adjustments", PRICE_ADJUSTMENTS, ("ticker_id", "ex_date"), tuple(PRICE_ADJUSTMENTS.fieldNames())),
     "model_terms": TableSpec("model_terms", MODEL_TERMS, ("run_id", "tree", "node"), tuple(MODEL_TERMS.fieldNames())),
 }

@@ -82,7 +82,8 @@ def latest_bar_stream(wh: Warehouse, source_path: str, checkpoint: str, max_file
 
     State keyed by symbol holds the row with the largest (dt, fetched_at), so
     a late delivery of an older date never replaces a newer bar. Each batch
-    replaces the rows of the symbols it updated.
+    replaces the rows of the symbols it updated, all at once: a stopped write
+    leaves the table as it was, and the restarted stream applies the batch again.
     """
     spark = wh.spark
     feed = bar_feed_stream(spark, source_path, max_files).select(
@@ -91,14 +92,14 @@ def latest_bar_stream(wh: Warehouse, source_path: str, checkpoint: str, max_file
     order = F.struct(F.col("dt"), F.col("fetched_at"))
     newest = F.max_by(F.struct("dt", *MEASURES, "fetched_at"), order)
     stream = feed.groupBy("symbol").agg(newest.alias("b")).select("symbol", "b.*")
-    path = f"{wh.root}/latest_bars"
+    wh.create("latest_bars")
 
     def apply(updates: DataFrame, epoch_id: int) -> None:
         fresh = wh.materialize(updates, f"latest-{epoch_id}")
-        upsert_keyed_folder(spark, path, fresh, ["symbol"], lambda df: wh.materialize(df, "latest-merged"))
+        wh.replace("latest_bars", wh.read("latest_bars").join(fresh.select("symbol"), "symbol", "left_anti").unionByName(fresh))
 
     run_to_completion(stream, checkpoint, apply)
-    return spark.read.parquet(path)
+    return wh.read("latest_bars")
 
 
 def load_count_stream(wh: Warehouse, source_path: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
@@ -120,9 +121,7 @@ def load_count_stream(wh: Warehouse, source_path: str, checkpoint: str, max_file
 
     def apply(updates: DataFrame, epoch_id: int) -> None:
         fresh = wh.materialize(updates, f"counts-{epoch_id}")
-        upsert_keyed_folder(
-            spark, path, fresh, ["symbol", "dt"], lambda df: wh.materialize(df, "counts-merged"), year_of="dt"
-        )
+        upsert_keyed_folder(spark, path, fresh, ["symbol", "dt"], year_of="dt")
 
     run_to_completion(stream, checkpoint, apply)
     return spark.read.parquet(path).groupBy("symbol").agg(

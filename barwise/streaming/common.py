@@ -72,21 +72,12 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_keyed_folder(
-    spark: SparkSession, path: str, fresh: DataFrame, keys: list[str], stage, year_of: str | None = None
-) -> None:
+def upsert_keyed_folder(spark: SparkSession, path: str, fresh: DataFrame, keys: list[str], year_of: str) -> None:
     """Replace the rows of ``keys`` present in ``fresh`` in a Parquet folder; insert the others.
 
-    Without ``year_of`` the folder is overwritten whole, so ``stage(df)`` first
-    materialises the merged rows apart from it. With ``year_of`` the folder is
-    split by the year of that date column and only the years present in
-    ``fresh`` are read and replaced, by dynamic partition overwrite.
+    The folder is split by the year of a date column, and only the years present
+    in ``fresh`` are read and replaced, by dynamic partition overwrite.
     """
-    if year_of is None:
-        kept = read_if_exists(spark, path)
-        merged = fresh if kept is None else kept.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
-        stage(merged).write.mode("overwrite").parquet(path)
-        return
     fresh = fresh.withColumn("year", F.year(year_of))
     years = [r[0] for r in fresh.select("year").distinct().collect()]
     kept = read_if_exists(spark, path)

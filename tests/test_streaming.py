@@ -61,6 +61,25 @@ def test_latest_bars_and_counts_in_small_batches(spark, small_dir, sql):
     assert_same_rows([tuple(r) for r in counts.collect()], sql("stream_load_counts"))
 
 
+def test_latest_bars_survive_a_stopped_write(spark, small_dir, sql, monkeypatch):
+    wh = Warehouse.scratch(spark, "stream-stopped")
+    land(spark, small_dir, "bar_feed", f"{wh.root}/_landing", "fetched_at")
+    run = lambda: latest_bar_stream(wh, f"{wh.root}/_landing/part=*/*.parquet", f"{wh.root}/_checkpoints/latest", max_files=1)
+    write, written = wh._write, []
+
+    def stop_in_third_batch(spec, df):
+        written.append(write(spec, df))
+        if len(written) == 4:  # the first creates the table
+            raise OSError("stopped for the test")
+        return written[-1]
+
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "_write", stop_in_third_batch)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run()
+    assert_same_rows([tuple(r) for r in run().collect()], sql("stream_latest_bars"))
+
+
 def test_text_lines_in_small_batches(spark, small_dir, sql):
     wh = warehouse_from(spark, small_dir, ["tickers", "ohlcv_daily"], "stream-text-test")
     land(spark, small_dir, "bar_text_feed", f"{wh.root}/_landing", "received_at")

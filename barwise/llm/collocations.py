@@ -135,6 +135,30 @@ def frequent_occurrences(relation: DataFrame, words: int, least: int, buckets: i
     return stage(relation.groupBy("block").cogroup(marks).applyInArrow(keep, SCHEMA), "occurrences")
 
 
+def phrase_counts(relation: DataFrame, buckets: int) -> DataFrame:
+    """How often each phrase of an occurrence relation occurs in all blocks: ``lang``, ``phrase`` and ``f``.
+
+    A block sends its phrases in lists, one for each bucket, rather than in a row each.
+    """
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, phrases, counts in zip(*(batch.column(name) for name in ("lang", "phrases", "counts"))):
+                hashes = np.fromiter((xxh3_64_intdigest(phrase.as_py().encode()) for phrase in phrases.values), np.uint64, len(phrases))
+                order = np.argsort(hashes)
+                bucket, cuts = in_buckets(hashes[order], buckets)
+                lists = [pa.ListArray.from_arrays(pa.array(cuts if len(bucket) else [0], pa.int32()), x.values.take(pa.array(order))) for x in (phrases, counts)]
+                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(bucket), pa.string()), pa.array(bucket, pa.int64()), *lists], ["lang", "bucket", "phrases", "counts"])
+
+    def added(group: pa.Table) -> pa.Table:
+        each = pa.table({"phrase": pc.list_flatten(group["phrases"]), "f": pc.list_flatten(group["counts"])})
+        sums = each.group_by("phrase").aggregate([("f", "sum")])
+        return pa.table({"lang": pa.array([group["lang"][0].as_py()] * len(sums), pa.string()), "phrase": sums["phrase"], "f": sums["f_sum"]})
+
+    lists = relation.select("lang", "phrases", "counts").mapInArrow(dealt, "lang string, bucket long, phrases array<string>, counts array<long>")
+    return lists.groupBy("lang", "bucket").applyInArrow(added, "lang string, phrase string, f long")
+
+
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times (``lang``, ``words``, ``phrase``, ``f``), and all words' number by ``lang``."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
@@ -143,8 +167,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     totals = relation.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     for words in range(1, longest + 1):
         relation = frequent_occurrences(relation, words, least, buckets)
-        each = relation.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("x")).select("lang", "x.phrases", "x.counts")
-        counts = each.groupBy("lang", F.col("phrases").alias("phrase")).agg(F.sum("counts").alias("f")).where(F.col("f") >= least)
+        counts = phrase_counts(relation, buckets).where(F.col("f") >= least)
         found.append(stage(counts.select("lang", F.lit(words).alias("words"), "phrase", "f"), "frequent-phrases"))
     return reduce(DataFrame.unionByName, found), totals
 

@@ -3,8 +3,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from barwise.operators import universe as uni
-from barwise.operators.merge import dedupe_by, insert_absent, ticker_date_id, upsert
+from barwise.operators.merge import dedupe_by, insert_absent, ticker_date_id, upsert, upsert_few
 from barwise.schemas import OHLCV_DAILY, TRAINING_DATASET
+from tests.helpers import assert_same_rows
 
 D = dt.date
 VALUES = ["open", "high", "low", "close", "adj_close", "volume", "source"]
@@ -104,3 +105,9 @@ def test_repeats_without_an_order_fail(spark):
         dedupe_by(b, ["ticker_id", "dt"], None).collect()
     single = batch(spark, [(1, D(2024, 1, 3), 12.0, 1), (1, D(2024, 1, 4), 13.0, 2)]).drop("seq")
     assert dedupe_by(single, ["ticker_id", "dt"], None).count() == 2
+
+
+def test_small_batches_merge_like_large_ones(spark):
+    rows = batch(spark, [(1, D(2024, 1, 2), None, 1), (1, D(2024, 1, 3), 12.0, 2), (None, D(2024, 1, 2), 5.0, 3)]).drop("seq")
+    args = (["ticker_id", "dt"], VALUES, OHLCV_DAILY, ticker_date_id())
+    assert_same_rows([tuple(r) for r in upsert_few(stored(spark), rows, *args).collect()], [tuple(r) for r in upsert(stored(spark), rows, *args).collect()])

@@ -38,7 +38,7 @@ def rows_as_known(dates: np.ndarray, days: np.ndarray, price: np.ndarray, volume
     bars, bar = np.unique(dates, return_inverse=True)
     known = np.zeros((2, len(bars)))
     exists, found = np.zeros(len(bars), bool), np.full((len(FEATURES), len(bars)), np.nan)
-    first_price, complete = np.zeros(len(bars)), np.zeros(len(bars), bool)
+    first_price, first_day, complete = np.zeros(len(bars)), np.zeros(len(bars), days.dtype), np.zeros(len(bars), bool)
     edges = np.flatnonzero(np.append(True, days[1:] != days[:-1]))
     for start, stop in zip(edges, np.append(edges[1:], len(days))):
         today = bar[start:stop]
@@ -47,7 +47,7 @@ def rows_as_known(dates: np.ndarray, days: np.ndarray, price: np.ndarray, volume
         exists[today] = True
         if not len(new):
             continue
-        first_price[new] = known[0, new]
+        first_price[new], first_day[new] = known[0, new], days[start]
         there = np.flatnonzero(exists)
         place = np.searchsorted(there, new)
         padded = np.concatenate((np.full((2, FRAME - 1), np.nan), known[:, there]), axis=1)
@@ -61,25 +61,32 @@ def rows_as_known(dates: np.ndarray, days: np.ndarray, price: np.ndarray, volume
         found[:, new] = frames[0, :, -2], ma_5, mean[0], ma_5 - mean[0], spread[0], frames[1, :, -2], z
         complete[new] = place > 0
     kept = np.flatnonzero(complete[:-1])
-    return {"asof_date": bars[kept], **{name: found[i, kept] for i, name in enumerate(FEATURES)}, "y_price_next": first_price[kept + 1]}
+    features = {name: found[i, kept] for i, name in enumerate(FEATURES)}
+    known_from = {"arrived": first_day[kept], "labelled": np.maximum(first_day[kept], first_day[kept + 1])}
+    return {"asof_date": bars[kept], **features, "y_price_next": first_price[kept + 1], **known_from}
 
 
-def point_in_time_rows(feed: DataFrame, tickers: DataFrame) -> DataFrame:
+def point_in_time_rows(feed: DataFrame, tickers: DataFrame, with_days: bool = False) -> DataFrame:
     """One training row per delivered bar of a known symbol that has a previous bar and a next one.
 
     Features are those of stored bars, over what was delivered by the end of the
     UTC day on which the bar first arrived; a bar that came later doesn't exist
     yet. The label is the next bar's price on that bar's own first day. Missing
-    measures count as 0, volumes are cut to whole numbers.
+    measures count as 0, volumes are cut to whole numbers. ``with_days`` adds the day
+    on which the bar ``arrived`` and that from which the row was ``labelled``.
     """
 
     def follow(versions: pa.Table) -> pa.Table:
         versions = versions.sort_by([("day", "ascending"), ("dt", "ascending")])
         dates, days = (versions[name].cast(pa.int32()).to_numpy() for name in ("dt", "day"))
         rows = rows_as_known(dates, days, versions["price"].to_numpy(), versions["volume"].to_numpy())
-        columns = [pa.array(rows["asof_date"], pa.int32()).cast(pa.date32()), *(pa.array(rows[name], from_pandas=True) for name in (*FEATURES, "y_price_next"))]
         ticker = pa.array([versions["ticker_id"][0].as_py()] * len(rows["asof_date"]), pa.int64())
-        return pa.table([ticker, *columns], names=["ticker_id", "asof_date", *FEATURES, "y_price_next"])
+        dated = lambda name: pa.array(rows[name], pa.int32()).cast(pa.date32())
+        columns = [dated(name) if kind == "date" else pa.array(rows[name], from_pandas=True) for name, kind in kinds.items()]
+        return pa.table([ticker, *columns], names=["ticker_id", *kinds])
 
-    schema = ", ".join(["ticker_id long", "asof_date date", *(f"{name} double" for name in (*FEATURES, "y_price_next"))])
+    kinds = {"asof_date": "date", **dict.fromkeys((*FEATURES, "y_price_next"), "double")}
+    if with_days:
+        kinds |= {"arrived": "date", "labelled": "date"}
+    schema = ", ".join(["ticker_id long", *(f"{name} {kind}" for name, kind in kinds.items())])
     return daily_versions(feed, tickers).groupBy("ticker_id").applyInArrow(follow, schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,13 +97,13 @@ def storable_bars(wh: Warehouse, rows: DataFrame, label: str) -> DataFrame:
     return staged.where("not failed").drop("failed")
 
 
-def merge_bars(wh: Warehouse, batch: DataFrame, mode: str) -> bool:
+def merge_bars(wh: Warehouse, batch: DataFrame, mode: str, note: str | None = None) -> bool:
     """Merge a keyed batch of bars into the stored table, rewriting only touched years.
 
     ``mode='upsert'`` replaces measures and source of stored keys;
     ``mode='insert'`` keeps stored keys as they are. Returns False (and writes
     nothing) for an empty batch. ``batch`` must be materialised and unique on
-    (ticker_id, dt).
+    (ticker_id, dt). The new version of the table keeps ``note``.
     """
     years = [r[0] for r in batch.select(F.year("dt")).distinct().collect()]
     if not years:
@@ -113,7 +114,7 @@ def merge_bars(wh: Warehouse, batch: DataFrame, mode: str) -> bool:
         merged = insert_absent(stored, rows, BAR_KEYS, OHLCV_DAILY, new_id)
     else:
         merged = upsert_few(stored, rows, BAR_KEYS, BAR_VALUES, OHLCV_DAILY, new_id)
-    wh.replace_years("ohlcv_daily", merged, years)
+    wh.replace_years("ohlcv_daily", merged, years, note)
     return True
 
 
@@ -213,6 +214,32 @@ def daily_upsert(
     return LoadResult(batch, report, attempted, wrote)
 
 
+def load_days(
+    wh: Warehouse, ticker_list: DataFrame, feed: DataFrame, from_ds: _dt.date, to_ds: _dt.date, keep: int = 3, source: str = "yfinance"
+) -> dict[int, str | None]:
+    """The daily upsert for every run date of a range, each a version of its own, while old versions are removed.
+
+    All days' deliveries are reduced and staged in one pass; then each day is merged by
+    itself, and a day without bars makes no version. The newest ``keep`` versions stay
+    readable. Returns them with the run date that each was written by. A load that stops
+    leaves neither staged nor half-written files.
+    """
+    universe = uni.clean_universe(ticker_list)
+    tickers = register_universe(wh, universe)
+    days = [from_ds - _dt.timedelta(days=1), to_ds - _dt.timedelta(days=1)]
+    window = in_date_window(feed, *days).join(universe.select("symbol"), "symbol", "left_semi")
+    latest = pick_delivery(window, latest=True).join(tickers.select("symbol", "ticker_id"), "symbol", "inner")
+    try:
+        bars = storable_bars(wh, as_stored_bars(latest, source), "days-batch")
+        for day in sorted(r[0] for r in bars.select("dt").distinct().collect()):
+            merge_bars(wh, bars.where(F.col("dt") == F.lit(day)), "upsert", note=str(day + _dt.timedelta(days=1)))
+            wh.expire("ohlcv_daily", keep)
+    finally:
+        left = wh.expire("ohlcv_daily", keep)
+        wh.clear_staging("days-batch")
+    return left
+
+
 def load_text_feed(wh: Warehouse, lines: DataFrame, source: str = "yfinance") -> LoadResult:
     """Parse text-delivered bars, hold back symbols with unreadable values, upsert the rest.
 
@@ -318,6 +345,22 @@ def daily_upsert_range(
     return bars_with_symbols(wh)
 
 
+def expire_bar_versions(spark: SparkSession, tables_dir: str, from_ds=None, to_ds=None, keep: int = 3) -> DataFrame:
+    """Day-by-day catch-up that keeps the newest versions of the bar table only; returns what each of them holds."""
+    start, end = default_catch_up(spark, tables_dir)
+    from_ds = as_date(from_ds) if from_ds is not None else start
+    to_ds = as_date(to_ds) if to_ds is not None else end
+    wh = warehouse_from(spark, tables_dir, _INGEST_TABLES, "versions")
+    left = load_days(wh, given(spark, tables_dir, "ticker_list"), given(spark, tables_dir, "bar_feed"), from_ds, to_ds, keep)
+    held = [
+        wh.read("ohlcv_daily", version=version)
+        .agg(F.count("*").alias("rows"), F.max("dt").alias("last_dt"))
+        .select(F.lit(version).cast("bigint").alias("version"), F.lit(ds).cast("date").alias("ds"), "rows", "last_dt")
+        for version, ds in left.items()
+    ]
+    return reduce(DataFrame.unionByName, held)
+
+
 def load_text_feed_bars(spark: SparkSession, tables_dir: str, source: str = "yfinance") -> DataFrame:
     """Text-feed load over a tables folder; returns the bar table after it, with symbols."""
     wh = warehouse_from(spark, tables_dir, _INGEST_TABLES, "text-feed")

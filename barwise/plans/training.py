@@ -25,6 +25,7 @@ from barwise.operators.adjustments import adjustment_factors, restated_bars
 from barwise.operators.features import daily_returns as _daily_returns
 from barwise.operators.features import features_daily as _features_daily
 from barwise.operators.features import trainable_rows as _trainable_rows
+from barwise.operators.indicators import technical_indicators as _technical_indicators
 from barwise.operators.merge import ticker_date_id, upsert
 from barwise.operators.point_in_time import point_in_time_rows
 from barwise.plans.common import as_date, as_timestamp, given, midnight_utc, newest_stored_date, warehouse_from
@@ -129,6 +130,11 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _daily_returns(given(spark, tables_dir, "ohlcv_daily"))
 
 
+def technical_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exponential averages, their convergence and relative strength of every stored bar."""
+    return _technical_indicators(given(spark, tables_dir, "ohlcv_daily"))
+
+
 def features_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven features of every stored bar, written as a feature table keyed by (ticker_id, dt)."""
     from barwise.sources import Warehouse
@@ -201,6 +207,7 @@ __all__ = [
     "refresh_training",
     "restate_adjusted_history",
     "restate_history",
+    "technical_indicators",
     "trainable_rows",
     "upsert_training_rows",
 ]

@@ -4,9 +4,10 @@ Fact tables are kept by the calendar year of their date column, so a daily load
 rewrites one year. Every write goes to a new folder, and a small numbered record
 then names the folder that holds each year. The record is renamed into place
 once all files are complete: a write that is cut short changes nothing, and a
-plan may read the table that it is about to replace. Folders that no record
-names any more stay until an operator of the store removes them. One writer per
-table is assumed; a second one that commits in between is noticed.
+plan may read the table that it is about to replace. One writer per table is
+assumed; a second one that commits in between is noticed. Each record is a version
+that can still be read. ``expire`` removes old ones, but only what the same
+``Warehouse`` object wrote; older files stay until an operator of the store removes them.
 
 A warehouse may be layered over a read-only folder of given table files
 (``base``): years that were never written are read from there.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -41,6 +43,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
         self.base_tables = set(base_tables) if base_tables is not None else None
+        self._written: dict[str, list[str]] = {}  # folders and records of this object, by table
 
     @classmethod
     def scratch(
@@ -93,8 +96,8 @@ class Warehouse:
         stream.close()
         return files.rename(draft, self._files(*parts)[1])
 
-    def _current(self, name: str) -> dict | None:
-        """The newest record of a table: its number, its folder by year and whether other years are still the given ones.
+    def _records(self, name: str) -> Iterator[dict]:
+        """A table's records, newest first: number, folder by year, note, and whether other years are still the given ones.
 
         A record that belongs to a commit of several tables counts once that commit is in place.
         """
@@ -102,26 +105,75 @@ class Warehouse:
             record = self._load(name, "versions", f"{number}.json")
             files, commit = self._files("_commits", f"{record.get('commit')}.json")
             if record.get("commit") is None or files.exists(commit):
-                return record
-        return None
+                yield record
+
+    def _current(self, name: str) -> dict | None:
+        return next(self._records(name), None)
 
-    def _record(self, name: str, before: dict | None, folders: dict[str, str | None], given: bool, commit: str | None = None) -> None:
+    def versions(self, name: str) -> dict[int, str | None]:
+        """The readable versions of a table and the note each was written with, oldest first; 0 is the given table."""
+        found = {record["number"]: record.get("note") for record in self._records(name)}
+        if self._read_base(name) is not None:
+            found[0] = None
+        return dict(sorted(found.items()))
+
+    def expire(self, name: str, keep: int = 3) -> dict[int, str | None]:
+        """Removes what the newest ``keep`` versions don't need, writes that never finished included; returns those versions.
+
+        Only files that this object wrote are removed, never given ones. Readers
+        of the versions that are left aren't disturbed.
+        """
+        if keep < 1:
+            raise ValueError("keep must be at least 1")
+        versions = self.versions(name)
+        left = dict(list(versions.items())[-keep:])
+        needed = {folder for record in self._records(name) if record["number"] in left for folder in record["folders"].values() if folder}
+        old = [f"versions/{number}.json" for number in versions if number not in left]
+        written, self._written[name] = self._written.get(name, []), []
+        for part in sorted(written, key=lambda part: not part.endswith(".json")):  # records first: none may name missing files
+            inside = [f"{part}/{n}" for n in self._names(name, part) if n.startswith("year=")] if part.startswith("data-") else []
+            if part in needed or needed.intersection(inside) or part.endswith(".json") and part not in old:
+                self._written[name].append(part)
+                unneeded = [each for each in inside if each not in needed]
+            else:
+                unneeded = [part]
+            for each in unneeded:
+                files, path = self._files(name, each)
+                files.delete(path, True)
+        return left
+
+    def clear_staging(self, label: str) -> None:
+        """Removes the batches that this object staged under a label; what reads them must be done."""
+        staged = self._written.get("_staging", [])
+        for each in [folder for folder in staged if folder.rpartition("-")[0] == label]:
+            files, path = self._files("_staging", each)
+            files.delete(path, True)
+            staged.remove(each)
+
+    def _record(
+        self, name: str, before: dict | None, folders: dict[str, str | None], given: bool, commit: str | None = None, note: str | None = None
+    ) -> None:
         """Makes written folders the table's current ones, all at once, by renaming a finished record into place."""
         number = max(self._numbers(name), default=0) + 1
-        content = {"number": number, "folders": folders, "given": given, "commit": commit}
+        content = {"number": number, "folders": folders, "given": given, "commit": commit, "note": note}
         if self._current(name) != before or not self._save(content, name, "versions", f"{number}.json"):
             raise RuntimeError(f"another writer has changed {name} meanwhile")
+        self._written.setdefault(name, []).append(f"versions/{number}.json")
 
     def exists(self, name: str) -> bool:
         return self._current(name) is not None or self._read_base(name) is not None
 
-    def read(self, name: str, years: list[int] | None = None, from_year: int | None = None) -> DataFrame:
+    def read(self, name: str, years: list[int] | None = None, from_year: int | None = None, version: int | None = None) -> DataFrame:
         """The table's rows in its declared columns.
 
         ``years`` (a list) or ``from_year`` (that year and later) leave out the
-        folders of other years.
+        folders of other years. ``version`` reads one of ``versions`` instead of the newest.
         """
-        spec, current = STORED[name], self._current(name)
+        spec = STORED[name]
+        if version is None:
+            current = self._current(name)
+        else:
+            current = self._load(name, "versions", f"{version}.json") if version else None
         folders = current["folders"] if current else {}
 
         def wanted(year: str) -> bool:
@@ -154,7 +206,9 @@ class Warehouse:
         Cuts the lineage of a batch that several later steps read, so the source
         scan is not repeated and a lost executor does not replay it.
         """
-        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+        folder = f"{label}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/_staging/{folder}"
+        self._written.setdefault("_staging", []).append(folder)
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -162,6 +216,7 @@ class Warehouse:
         """Write rows to a new folder; returns the folder of each year in them."""
         folder, df = f"data-{uuid.uuid4().hex}", conform(df, spec.schema)
         path = f"{self.root}/{spec.name}/{folder}"
+        self._written.setdefault(spec.name, []).append(folder)
         if spec.year_of is None:
             df.sortWithinPartitions(*spec.keys).write.parquet(path)
             return {WHOLE: folder}
@@ -180,14 +235,15 @@ class Warehouse:
         """Rewrite the whole table with ``df``, which may read the table itself."""
         self._record(name, self._current(name), self._write(STORED[name], df), given=False)
 
-    def replace_years(self, name: str, df: DataFrame, years: list[int] | None = None) -> None:
+    def replace_years(self, name: str, df: DataFrame, years: list[int] | None = None, note: str | None = None) -> None:
         """Replace the given years, or those present in ``df``, which holds their full content and may read them.
 
         No other year is read or written, also when the table is still the given one.
+        The new version keeps ``note``.
         """
-        self.replace_together({name: (df, years)})
+        self.replace_together({name: (df, years)}, note)
 
-    def replace_together(self, changes: dict[str, tuple[DataFrame, list[int] | None]]) -> None:
+    def replace_together(self, changes: dict[str, tuple[DataFrame, list[int] | None]], note: str | None = None) -> None:
         """Replace years of several tables, or whole ones that aren't kept by year, so that readers see all changes or none.
 
         All files are written first, then a record for each table; one last small file makes the records count.
@@ -201,7 +257,7 @@ class Warehouse:
                 given = before["given"] if before else self._base_path(name) is not None
             written.append((name, before, folders, given))
         for each in written:
-            self._record(*each, commit)
+            self._record(*each, commit, note)
         if commit:
             self._save({"tables": list(changes)}, "_commits", f"{commit}.json")
 

@@ -1,10 +1,12 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
+from barwise.operators.models import replay_daily_forecasts
 from barwise.operators.point_in_time import point_in_time_rows
-from barwise.schemas import BAR_FEED
+from barwise.schemas import BAR_FEED, FEATURES
 from tests.helpers import assert_same_rows
 
 DAY = dt.datetime(2025, 3, 3)
@@ -51,3 +53,29 @@ def test_later_corrections_stay_out(spark):
 def test_too_few_bars(spark, rows):
     tickers = spark.createDataFrame([(1, "A")], "ticker_id long, symbol string")
     assert point_in_time_rows(spark.createDataFrame(rows, BAR_FEED), tickers).count() == 0
+
+
+def test_replayed_forecasts_know_no_later_delivery(spark):
+    rows = [delivery(s, bar, bar + 0.5, 10.0 + k + bar * (k + 3) % 7, 100.0 + bar * bar % 11) for k, s in enumerate("AB") for bar in range(15, 40)]
+    rows += [delivery("A", bar, 15.2, 9.0 + bar % 4, 50.0 + bar) for bar in range(15)]  # a backfill: labels come with the bars
+    rows += [delivery("B", 20, 31, 500.0)]  # a correction
+    tickers = spark.createDataFrame([(1, "A"), (2, "B")], "ticker_id long, symbol string")
+    replay = lambda feed: replay_daily_forecasts(point_in_time_rows(spark.createDataFrame(feed, BAR_FEED), tickers, with_days=True), 2.0).collect()
+    known = [r.asDict() for r in point_in_time_rows(spark.createDataFrame(rows, BAR_FEED), tickers, with_days=True).collect()]
+    expected = []
+    for r in known:
+        fit = [k for k in known if k["labelled"] <= r["arrived"]]
+        if r["labelled"] > r["arrived"] and fit:
+            x = np.array([[k[f] or 0.0 for f in FEATURES] for k in fit])
+            y = np.array([k["y_price_next"] for k in fit])
+            apart = x - x.mean(0)
+            w = np.linalg.lstsq(np.vstack([apart, np.sqrt(2.0) * np.eye(7)]), np.append(y - y.mean(), np.zeros(7)), rcond=None)[0]
+            y_pred = y.mean() + (np.array([r[f] or 0.0 for f in FEATURES]) - x.mean(0)) @ w
+            expected.append((r["arrived"], r["ticker_id"], r["asof_date"], len(fit), float(y_pred), r["y_price_next"]))
+    assert len(expected) > 40
+    found = replay(rows)
+    assert_same_rows([tuple(r) for r in found], expected, tol=1e-5)
+    until = dt.date(2025, 3, 3) + dt.timedelta(days=30)
+    later = replay([*rows, *[delivery("A", bar, 50, 1e4) for bar in range(40)]])
+    assert_same_rows([tuple(r) for r in later if r["run_day"] < until], [r for r in expected if r[0] < until], tol=1e-5)
+    assert replay(rows[:1]) == []

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -26,7 +26,7 @@ from barwise.llm.components import connected
 from barwise.sources.tables import read_table
 from barwise.sources.workspace import stage
 
-MINIMA = 2  # combined in each hash
+MINIMA = 4  # combined in each hash, so that texts with little in common hardly ever meet
 MISSED = 1e-4  # chance at most that a pair at the threshold shares no key
 BLOCK_SETS = 128
 REMEMBERED = 400_000
@@ -151,8 +151,8 @@ def near_duplicate_groups(
         F.transform(F.slice("hashes", 1, count), lambda a, i: F.transform(F.slice("hashes", count + 1, count), lambda b, j: F.xxhash64(a, b, i, j)))
     )
     keys = nodes.select("node", F.explode(pairs).alias("key"))
-    shared = keys.groupBy(F.col("key").alias("of")).agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    meetings = keys.join(shared, F.col("key") == F.col("of")).where("node != hub").select("node", "hub")
+    # Keys are exchanged once. A set has hundreds of keys, so even one that every set had would be a small part of all rows.
+    meetings = keys.select("node", F.min("node").over(Window.partitionBy("key")).alias("hub")).where("node != hub")
     groups = connected(meetings)
     groups = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
     verified = connected(_verified_links(rows, signed, groups, words, percent))

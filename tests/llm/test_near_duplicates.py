@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from barwise.llm import near_duplicates
 from barwise.llm.components import connected
 from barwise.llm.near_duplicates import drop_near_duplicates, hashes_per_collection, linked, near_duplicate_groups
 
@@ -78,7 +79,8 @@ def test_components_of_paths_and_stars(spark):
 def test_number_of_hashes_meets_the_chance_to_miss():
     for threshold in (0.5, 0.8, 0.85):
         m = hashes_per_collection(threshold)
-        assert 2 * (1 - threshold**2) ** m <= 1e-4 < 2 * (1 - threshold**2) ** (m - 1)
+        one = threshold**near_duplicates.MINIMA
+        assert 2 * (1 - one) ** m <= 1e-4 < 2 * (1 - one) ** (m - 1)
 
 
 def test_links_across_a_split_only():
@@ -87,3 +89,20 @@ def test_links_across_a_split_only():
     same = np.arange(10, dtype=np.uint64)
     assert linked([same, same, same], 85) == [(0, 1), (0, 2)]
     assert linked([same, same, same], 85, split=2) == [(0, 2), (1, 2)]
+
+
+def test_texts_with_a_shared_opening_are_not_compared(spark, monkeypatch):
+    # Made up for the test: all texts begin alike, a seventh of every two is shared.
+    drawn, met = random.Random(3), []
+    opening = " ".join(f"o{i}" for i in range(42))
+    texts = [opening + " " + " ".join(f"w{drawn.randrange(10**6)}" for _ in range(130)) for _ in range(1200)]
+    verified = near_duplicates._verified_links
+
+    def watched(rows, signed, groups, *args):
+        met.append(groups.count())
+        return verified(rows, signed, groups, *args)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", watched)
+    groups = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85)
+    assert groups.where("kept").count() == len(texts)
+    assert met[0] < len(texts) / 20

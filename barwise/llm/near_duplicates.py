@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,14 +70,25 @@ def shingle_set(text: str, words: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(mixed)
 
 
+@cache
+def _drawn(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers to flip bits with and odd ones to multiply by, one of each for every minimum."""
+    flips, factors = np.random.default_rng(11).integers(0, 2**32, (2, size), dtype=np.uint32)
+    return flips, factors | np.uint32(1)
+
+
 def collection_hashes(shingles: np.ndarray, count: int) -> np.ndarray:
-    """Both collections' hashes, ``count`` each, every one of ``MINIMA`` minima."""
-    drawn = np.random.default_rng(11).integers(0, 2**63, (2, 2 * count * MINIMA), dtype=np.uint64)
-    minima = np.full(drawn.shape[1], np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), 65_536):
-        part = shingles[start : start + 65_536, None]
-        minima = np.minimum(minima, ((part ^ drawn[0]) * (drawn[1] * np.uint64(2) + np.uint64(1))).min(0))
-    minima, found = minima.reshape(-1, MINIMA), np.zeros(2 * count, np.uint64)
+    """Both collections' hashes, ``count`` each, every one of ``MINIMA`` minima.
+
+    Minima are taken over 32 bits of each shingle's hash, which processors do several at a time.
+    """
+    flips, factors = _drawn(2 * count * MINIMA)
+    minima, short = np.full(len(flips), np.iinfo(np.uint32).max, np.uint32), shingles.astype(np.uint32)
+    for start in range(0, len(short), 1024):
+        part = short[start : start + 1024, None] ^ flips
+        part *= factors
+        np.minimum(minima, part.min(0), out=minima)
+    minima, found = minima.reshape(-1, MINIMA).astype(np.uint64), np.zeros(2 * count, np.uint64)
     for i in range(MINIMA):
         found = _mixed(found * _MIX[1] + minima[:, i])
     return found

@@ -94,10 +94,12 @@ def collection_hashes(shingles: np.ndarray, count: int) -> np.ndarray:
     return found
 
 
-def linked(sets: list[np.ndarray], percent: int, split: int = 0) -> list[tuple[int, int]]:
+def linked(sets: list[np.ndarray], percent: int, split: int = 0, sides_linked: bool = False) -> list[tuple[int, int]]:
     """Links that connect all sets whose similarity reaches ``percent``, no more than a tree of them.
 
-    With ``split``, only pairs with one set on either side of that place are compared.
+    With ``split``, only pairs with one set on either side of that place are
+    returned. With ``sides_linked``, what is similar on one side counts as linked
+    already, so two sides of near copies need a single link.
     """
     sizes = np.array([len(s) for s in sets])
     values, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -113,19 +115,27 @@ def linked(sets: list[np.ndarray], percent: int, split: int = 0) -> list[tuple[i
         part[row[inside], column[inside] - start] = 1
         common += part @ part.T
     similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    left, right = np.nonzero(similar[:split, split:] if split else np.triu(similar, 1))
-    root, tree = list(range(len(sets))), []
+    across = np.zeros(similar.shape, bool)
+    across[:split, split:] = True
+    similar = np.triu(similar, 1)
+    root = list(range(len(sets)))
 
     def top(i: int) -> int:
         while root[i] != i:
             root[i] = i = root[root[i]]
         return i
 
-    for i, j in zip(left.tolist(), (right + split).tolist()):
-        if (a := top(i)) != (b := top(j)):
-            root[a] = b
-            tree.append((i, j))
-    return tree
+    def join(pairs: np.ndarray) -> Iterator[tuple[int, int]]:
+        for i, j in zip(*(x.tolist() for x in np.nonzero(pairs))):
+            if (a := top(i)) != (b := top(j)):
+                root[a] = b
+                yield i, j
+
+    if not split:
+        return list(join(similar))
+    if sides_linked:
+        list(join(similar & ~across))
+    return list(join(similar & across))
 
 
 def near_duplicate_groups(
@@ -165,7 +175,9 @@ def near_duplicate_groups(
     keys = nodes.select("node", F.explode(pairs).alias("key"))
     # Keys are exchanged once. A set has hundreds of keys, so even one that every set had would be a small part of all rows.
     meetings = keys.select("node", F.min("node").over(Window.partitionBy("key")).alias("hub")).where("node != hub")
-    groups = connected(meetings)
+    # Linking a set's hubs, no more than it has keys, to the least of them leaves about one link for each set of a large group.
+    hubs = meetings.groupBy("node").agg(F.collect_set("hub").alias("hubs"))
+    groups = connected(hubs.select(F.explode(F.array_append("hubs", F.col("node"))).alias("node"), F.array_min("hubs").alias("hub")))
     groups = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
     verified = connected(_verified_links(rows, signed, groups, words, percent))
 
@@ -179,7 +191,8 @@ def _verified_links(rows: DataFrame, signed: DataFrame, groups: DataFrame, words
     """Links between ``node`` and ``other`` whose full sets are similar enough, connecting all that are.
 
     A group is dealt into blocks, and every two blocks meet in one task, so that
-    no task gets more than two blocks of a group.
+    no task gets more than two blocks of a group. Links inside a block come from
+    the task that has it alone; the others only add what connects two blocks.
     """
     sizes = groups.groupBy(F.col("root").alias("of")).agg(F.count("*").alias("members"))
     members = groups.join(sizes, F.col("root") == F.col("of")).select("node", "root", F.ceil(F.col("members") / BLOCK_SETS).cast("int").alias("blocks"))
@@ -207,7 +220,7 @@ def _verified_links(rows: DataFrame, signed: DataFrame, groups: DataFrame, words
         node, own = group["node"].to_numpy(), group["own"].to_numpy()
         low, high = group["low"][0].as_py(), group["high"][0].as_py()
         split = int(np.searchsorted(own, high)) if low != high else 0
-        links = linked([np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()], percent, split) if low == high or 0 < split < len(own) else []
+        links = linked([np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()], percent, split, sides_linked=True) if low == high or 0 < split < len(own) else []
         pairs = np.array(links, int).reshape(-1, 2)
         return pa.table({"node": node[pairs[:, 0]], "other": node[pairs[:, 1]]})
 

@@ -89,6 +89,24 @@ def test_links_across_a_split_only():
     same = np.arange(10, dtype=np.uint64)
     assert linked([same, same, same], 85) == [(0, 1), (0, 2)]
     assert linked([same, same, same], 85, split=2) == [(0, 2), (1, 2)]
+    assert linked([same, same, same], 85, split=2, sides_linked=True) == [(0, 2)]
+
+
+def test_links_of_a_large_group_grow_with_its_members(spark, monkeypatch):
+    # Made up for the test: 200 copies of one text, each with changes of its own.
+    drawn, counts = random.Random(8), []
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(f"x{drawn.randrange(10**6)}" if drawn.random() < 0.01 else w for w in words) for _ in range(200)]
+
+    def watched(edges):
+        counts.append(edges.where(edges[0] != edges[1]).distinct().count())
+        return connected(edges)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 20)
+    monkeypatch.setattr(near_duplicates, "connected", watched)
+    groups = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85)
+    assert {(r.doc_id, r.component_id) for r in groups.collect()} == {(i, c) for i, _, c in brute_force(list(enumerate(texts)), 3, 85)}
+    assert max(counts) < 2 * len(texts)
 
 
 def test_texts_with_a_shared_opening_are_not_compared(spark, monkeypatch):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barwise.functions import MEASURES, PRICES, backfill_bounds, daily_bounds, truncate_volume, zero_if_missing
 from barwise.operators import universe as uni
 from barwise.operators.deliveries import in_date_window, pick_delivery
-from barwise.operators.merge import dedupe_by, insert_absent, ticker_date_id, upsert_few
+from barwise.operators.merge import dedupe_by, insert_absent, ticker_date_id, upsert, upsert_few
 from barwise.operators.text_feed import text_feed_batch
 from barwise.plans.common import (
     as_date,
@@ -118,6 +118,20 @@ def merge_bars(wh: Warehouse, batch: DataFrame, mode: str, note: str | None = No
     return True
 
 
+def upsert_days(wh: Warehouse, batch: DataFrame, keep: int) -> None:
+    """Upsert a keyed batch day by day, each day a version noted with its run date, rewriting only these days.
+
+    Days share no keys, so all of them are merged in one pass over the stored
+    bars. ``batch`` must be materialised and unique on (ticker_id, dt).
+    """
+    days = sorted(r[0] for r in batch.select("dt").distinct().collect())
+    if not days:
+        return
+    stored = wh.read("ohlcv_daily", years=sorted({day.year for day in days})).where(F.col("dt").isin(days))
+    merged = upsert(stored, batch.select(*BAR_KEYS, *BAR_VALUES), BAR_KEYS, BAR_VALUES, OHLCV_DAILY, ticker_date_id())
+    wh.replace_days("ohlcv_daily", merged, {day: str(day + _dt.timedelta(days=1)) for day in days}, keep)
+
+
 def bars_with_symbols(wh: Warehouse) -> DataFrame:
     """The stored bars of known tickers with their symbol (bars of unknown ids are not shown)."""
     return wh.read("ohlcv_daily").join(wh.read("tickers").select("ticker_id", "symbol"), "ticker_id", "inner").select(
@@ -219,8 +233,8 @@ def load_days(
 ) -> dict[int, str | None]:
     """The daily upsert for every run date of a range, each a version of its own, while old versions are removed.
 
-    All days' deliveries are reduced and staged in one pass; then each day is merged by
-    itself, and a day without bars makes no version. The newest ``keep`` versions stay
+    All days' deliveries are reduced, staged and merged in one pass; then each day is
+    committed by itself, and a day without bars makes no version. The newest ``keep`` versions stay
     readable. Returns them with the run date that each was written by. A load that stops
     leaves neither staged nor half-written files.
     """
@@ -231,9 +245,7 @@ def load_days(
     latest = pick_delivery(window, latest=True).join(tickers.select("symbol", "ticker_id"), "symbol", "inner")
     try:
         bars = storable_bars(wh, as_stored_bars(latest, source), "days-batch")
-        for day in sorted(r[0] for r in bars.select("dt").distinct().collect()):
-            merge_bars(wh, bars.where(F.col("dt") == F.lit(day)), "upsert", note=str(day + _dt.timedelta(days=1)))
-            wh.expire("ohlcv_daily", keep)
+        upsert_days(wh, bars, keep)
     finally:
         left = wh.expire("ohlcv_daily", keep)
         wh.clear_staging("days-batch")

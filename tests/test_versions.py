@@ -55,6 +55,19 @@ def test_a_stopped_load_leaves_no_files_of_its_own(spark, small_dir, monkeypatch
     assert wh.read("ohlcv_daily").count() >= given(spark, small_dir, "ohlcv_daily").count()
 
 
+def test_a_load_writes_its_days_only_and_a_later_year_replaces_them(spark, small_dir):
+    wh = warehouse_from(spark, small_dir, ["tickers", "ohlcv_daily"], "versions")
+    days = [dt.date.fromisoformat(ds) - dt.timedelta(days=1) for ds in load(spark, small_dir, wh, keep=99).values() if ds]
+    after = wh.read("ohlcv_daily")
+    written = spark.read.parquet(*(f"file://{f}" for f in files_under(wh.root, "ohlcv_daily")))
+    assert len(days) > 3 and written.count() == after.where(after.dt.isin(days)).count() < after.count()
+    rows = rows_of(after)
+    wh.replace_years("ohlcv_daily", wh.read("ohlcv_daily", years=[2025]), [2025])
+    assert_same_rows(rows_of(wh.read("ohlcv_daily")), rows)
+    load(spark, small_dir, wh, keep=1)
+    assert_same_rows(rows_of(wh.read("ohlcv_daily")), rows)
+
+
 def test_expiry_needs_a_version_to_keep(spark, small_dir):
     with pytest.raises(ValueError):
         warehouse_from(spark, small_dir, ["ohlcv_daily"], "versions").expire("ohlcv_daily", 0)

@@ -118,6 +118,17 @@ def merge_bars(wh: Warehouse, batch: DataFrame, mode: str, note: str | None = No
     return True
 
 
+def add_bars(wh: Warehouse, batch: DataFrame, most: int = 8) -> None:
+    """Upsert one of many small keyed batches of bars, writing no stored bar again.
+
+    Readers merge the added batches. A year that has ``most`` of them is rewritten once
+    with all, so reading stays cheap. ``batch`` must be unique on (ticker_id, dt).
+    """
+    added = wh.add("ohlcv_daily", batch.select(*BAR_KEYS, *BAR_VALUES, ticker_date_id().alias("id")))
+    if full := [year for year, batches in added.items() if batches >= most]:
+        wh.replace_years("ohlcv_daily", wh.read("ohlcv_daily", years=full), full)
+
+
 def upsert_days(wh: Warehouse, batch: DataFrame, keep: int) -> None:
     """Upsert a keyed batch day by day, each day a version noted with its run date, rewriting only these days.
 

@@ -3,7 +3,7 @@
 The stream aggregates deliveries per bar (symbol, dt) into the latest one by
 fetched_at, held in the state store across micro-batches and restarts. Each
 micro-batch hands the bars whose latest delivery changed to ``foreachBatch``,
-which upserts them into the stored table (only the touched year partitions).
+which adds them to the stored table; no batch rewrites what is stored.
 Because the state, not the arrival order, decides which delivery wins, the
 result does not depend on how the input is cut into batches, and replaying
 input changes nothing.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions import MEASURES, truncate_volume, wall_date, zero_if_missing
 from barwise.operators import universe as uni
-from barwise.plans.ingest import as_stored_bars, bars_with_symbols, merge_bars, register_universe
+from barwise.plans.ingest import add_bars, as_stored_bars, bars_with_symbols, merge_bars, register_universe
 from barwise.sources import Warehouse
 from barwise.streaming.common import bar_feed_stream, feed_glob, run_to_completion, upsert_keyed_folder
 
@@ -70,8 +70,13 @@ def upsert_bar_stream(
             wh.write_report("unstorable_deliveries", unstorable, run_id=f"batch-{epoch_id}")
         tickers = wh.read("tickers").select("symbol", "ticker_id")
         keyed = fresh.where(F.col("fetched_at").isNotNull()).join(tickers, "symbol", "inner")
-        batch = wh.materialize(as_stored_bars(keyed, source).drop("failed"), f"stream-batch-{epoch_id}")
-        if merge_bars(wh, batch, mode="upsert") and after_batch is not None:
+        bars = as_stored_bars(keyed, source).drop("failed")
+        if after_batch is None:
+            add_bars(wh, bars)
+            return
+        # What runs after the batch reads the stored bars several times, so they are merged once before it.
+        batch = wh.materialize(bars, f"stream-batch-{epoch_id}")
+        if merge_bars(wh, batch, mode="upsert"):
             after_batch(wh, batch.select("ticker_id", "dt"))
 
     return run_to_completion(stream, checkpoint, apply, processing_time=processing_time)

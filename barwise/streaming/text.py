@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barwise.functions import MEASURES, truncate_volume
 from barwise.operators import universe as uni
 from barwise.operators.text_feed import parse_text_lines
-from barwise.plans.ingest import as_stored_bars, bars_with_symbols, merge_bars
+from barwise.plans.ingest import add_bars, as_stored_bars, bars_with_symbols
 from barwise.sources import Warehouse
 from barwise.streaming.common import feed_glob, run_to_completion, text_feed_stream
 
@@ -61,8 +61,7 @@ def text_upsert_stream(
         if not uni.assign_ticker_ids(universe, tickers).isEmpty():
             wh.replace("tickers", uni.register_tickers(universe, tickers))
         keyed = fresh.join(wh.read("tickers").select("symbol", "ticker_id"), "symbol", "inner")
-        rows = as_stored_bars(keyed, source).drop("failed")
-        merge_bars(wh, wh.materialize(rows, f"text-stream-rows-{epoch_id}"), mode="upsert")
+        add_bars(wh, as_stored_bars(keyed, source).drop("failed"))
 
     run_to_completion(stream, checkpoint, apply)
 

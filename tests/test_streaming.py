@@ -51,6 +51,15 @@ def test_bar_upserts_survive_restarts_and_batch_cuts(spark, small_dir, sql):
     assert wh.read("tickers").select("symbol").distinct().count() == wh.read("tickers").count()
 
 
+def test_bar_upserts_write_delivered_bars_only(spark, small_dir):
+    wh = warehouse_from(spark, small_dir, ["tickers", "ohlcv_daily"], "stream-test")
+    land(spark, small_dir, "bar_feed", f"{wh.root}/_landing", "fetched_at")
+    upsert_bar_stream(wh, given(spark, small_dir, "ticker_list"), f"{wh.root}/_landing/part=*/*.parquet", f"{wh.root}/_checkpoints/bars", max_files=1)
+    written = spark.read.parquet(f"{wh.root}/ohlcv_daily/data-*/year=*").join(wh.read("tickers"), "ticker_id").select("symbol", "dt")
+    delivered = given(spark, small_dir, "bar_feed").select("symbol", F.to_date("bar_date").alias("dt"))
+    assert written.count() > 0 and written.join(delivered, ["symbol", "dt"], "left_anti").isEmpty()
+
+
 def test_latest_bars_and_counts_in_small_batches(spark, small_dir, sql):
     wh = Warehouse.scratch(spark, "stream-small")
     land(spark, small_dir, "bar_feed", f"{wh.root}/_landing", "fetched_at")

@@ -5,6 +5,8 @@ import pytest
 
 from barwise.plans import ingest
 from barwise.plans.common import given, warehouse_from
+from barwise.schemas import STORED
+from barwise.sources import Warehouse, warehouse
 from tests.helpers import assert_same_rows
 
 FROM, TO = dt.date(2025, 12, 22), dt.date(2026, 1, 1)
@@ -71,3 +73,44 @@ def test_a_load_writes_its_days_only_and_a_later_year_replaces_them(spark, small
 def test_expiry_needs_a_version_to_keep(spark, small_dir):
     with pytest.raises(ValueError):
         warehouse_from(spark, small_dir, ["ohlcv_daily"], "versions").expire("ohlcv_daily", 0)
+
+
+def bar(ticker_id, day, close, id=None):
+    return (id, ticker_id, dt.date.fromisoformat(day), close, close, close, close, close, 1, "made up")
+
+
+def bars(spark, *rows):
+    return spark.createDataFrame(list(rows), STORED["ohlcv_daily"].schema)
+
+
+@pytest.mark.parametrize("few_bytes", [0, 1 << 20])
+def test_added_rows_replace_stored_ones_and_keep_their_ids(spark, monkeypatch, few_bytes):
+    monkeypatch.setattr(warehouse, "FEW_BYTES", few_bytes)
+    wh = Warehouse.scratch(spark, "added")
+    wh.create("ohlcv_daily", bars(spark, bar(1, "2023-05-02", 1.0, 11), bar(1, "2024-05-02", 2.0, 12), bar(2, "2024-05-02", 3.0, 13)))
+    assert wh.add("ohlcv_daily", bars(spark, bar(1, "2024-05-02", 4.0, 90), bar(3, "2025-05-02", 5.0, 91))) == {2024: 1, 2025: 1}
+    assert wh.add("ohlcv_daily", bars(spark, bar(1, "2024-05-02", 6.0, 92), bar(3, "2024-05-03", 7.0, 93))) == {2024: 2}
+    assert wh.add("ohlcv_daily", bars(spark)) == {}
+    old, new = bar(1, "2023-05-02", 1.0, 11), bar(3, "2025-05-02", 5.0, 91)
+    both = [bar(1, "2024-05-02", 6.0, 12), bar(2, "2024-05-02", 3.0, 13), bar(3, "2024-05-03", 7.0, 93)]
+    assert_same_rows(rows_of(wh.read("ohlcv_daily")), [old, *both, new])
+    assert_same_rows(rows_of(wh.read("ohlcv_daily", years=[2024])), both)
+    assert_same_rows(rows_of(wh.read("ohlcv_daily", from_year=2025)), [new])
+    wh.expire("ohlcv_daily", keep=1)
+    assert_same_rows(rows_of(wh.read("ohlcv_daily")), [old, *both, new])
+    day = dt.date(2024, 5, 2)
+    wh.replace_days("ohlcv_daily", bars(spark, bar(1, "2024-05-02", 8.0, 12)), {day: "2024-05-03"}, keep=1)
+    assert_same_rows(rows_of(wh.read("ohlcv_daily")), [old, bar(1, "2024-05-02", 8.0, 12), both[2], new])
+
+
+def test_small_batches_write_their_own_rows_until_a_year_has_many(spark):
+    wh = Warehouse.scratch(spark, "added")
+    wh.create("ohlcv_daily", bars(spark, *[bar(ticker, "2024-05-02", 1.0, ticker) for ticker in range(1, 41)]))
+    written = []
+    for close in (2.0, 3.0, 4.0):
+        before = files_under(wh.root, "ohlcv_daily")
+        ingest.add_bars(wh, bars(spark, bar(1, "2024-05-02", close)), most=3)
+        written.append(spark.read.parquet(*(f"file://{f}" for f in files_under(wh.root, "ohlcv_daily") - before)).count())
+    assert written == [1, 1, 41]
+    assert_same_rows(rows_of(wh.read("ohlcv_daily").where("ticker_id = 1")), [bar(1, "2024-05-02", 4.0, 1)])
+    assert wh.add("ohlcv_daily", bars(spark, bar(1, "2024-05-02", 5.0, 1))) == {2024: 1}
